@@ -106,13 +106,16 @@ def backfill_months(
         if not spark.catalog.tableExists(target.ident()):
             df.write.partitionBy("file_year", "file_month").saveAsTable(target.ident())
         else:
-            order = spark.table(target.ident()).columns
-            (
-                df.select(*order)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .insertInto(target.ident())
+            # A static partition spec overwrites exactly this month.
+            view = f"_backfill_{int(year)}_{int(month)}"
+            df.drop("file_year", "file_month").createOrReplaceTempView(view)
+            data_cols = [c for c in spark.table(target.ident()).columns if c not in ("file_year", "file_month")]
+            cols = ", ".join(f"`{c}`" for c in data_cols)
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {target.ident()} "
+                f"PARTITION (file_year={int(year)}, file_month={int(month)}) SELECT {cols} FROM {view}"
             )
+            spark.catalog.dropTempView(view)
     back = read_table(spark, target)
     lead = ["file_year", "file_month"]
     return back.select(*lead, *[c for c in back.columns if c not in lead])

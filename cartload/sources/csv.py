@@ -74,10 +74,13 @@ def extra_fields(raw: Column, header: Column) -> Column:
 
 def list_files(spark: SparkSession, paths: str | Sequence[str], name_glob: str | None = None) -> list[str]:
     """Files a text scan of ``paths`` would read, optionally filtered by name glob."""
-    reader = spark.read.format("text")
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob).option("recursiveFileLookup", "true")
-    return sorted(reader.load(_as_list(paths)).inputFiles())
+    return sorted(_text_reader(spark, name_glob).load(_as_list(paths)).inputFiles())
+
+
+def _text_reader(spark: SparkSession, name_glob: str | None):
+    """Text reader over every file below the given folders (or the files themselves)."""
+    reader = spark.read.format("text").option("recursiveFileLookup", "true")
+    return reader.option("pathGlobFilter", name_glob) if name_glob else reader
 
 
 def _as_list(paths: str | Sequence[str]) -> list[str]:
@@ -86,10 +89,7 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
 
 def tag_lines(spark: SparkSession, paths: str | Sequence[str], name_glob: str | None = None) -> DataFrame:
     """Non-blank lines of the files, tagged with file, split start and scan id."""
-    reader = spark.read.format("text")
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob).option("recursiveFileLookup", "true")
-    text = reader.load(_as_list(paths))
+    text = _text_reader(spark, name_glob).load(_as_list(paths))
     return (
         text.select(
             F.col("_metadata.file_path").alias("_file"),

@@ -119,8 +119,8 @@ e AS (SELECT ['VendorID', 'tpep_pickup_datetime', 'tpep_dropoff_datetime', 'pass
               'payment_type', 'fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount',
               'improvement_surcharge', 'total_amount', 'congestion_surcharge'] AS e)
 SELECT file_name, CAST(len(h) AS INTEGER) AS n_columns,
-       list_sort(list_distinct(list_filter(e, x -> NOT list_contains(h, x)))) AS missing_columns,
-       list_sort(list_distinct(list_filter(h, x -> NOT list_contains(e, x)))) AS unexpected_columns,
+       list_sort(list_distinct(list_filter(e, lambda x: NOT list_contains(h, x)))) AS missing_columns,
+       list_sort(list_distinct(list_filter(h, lambda x: NOT list_contains(e, x)))) AS unexpected_columns,
        h = e AS same_order
 FROM h, e
 """

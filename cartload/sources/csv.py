@@ -89,15 +89,38 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
 
 def tag_lines(spark: SparkSession, paths: str | Sequence[str], name_glob: str | None = None) -> DataFrame:
     """Non-blank lines of the files, tagged with file, split start and scan id."""
-    text = _text_reader(spark, name_glob).load(_as_list(paths))
-    return (
-        text.select(
+    return tag_text(_text_reader(spark, name_glob).load(_as_list(paths)))
+
+
+def tag_text(text: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """Tag the lines of a text scan (batch or micro-batch) with file, split start and scan id.
+
+    The id increases along each split, so within a split it orders lines.
+    """
+    if "_file" in text.columns:  # a micro-batch whose stream already carried the file metadata
+        lines = text.select("_file", "_block", F.col("value").alias("_line"))
+    else:
+        lines = text.select(
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.col("value").alias("_line"),
         )
-        .where(F.col("_line") != "")
-        .withColumn("_rid", F.monotonically_increasing_id())
+    if not keep_blank:
+        lines = lines.where(F.col("_line") != "")
+    return lines.withColumn("_rid", F.monotonically_increasing_id())
+
+
+def physical_lines(tagged: DataFrame) -> DataFrame:
+    """``(_file, line_no, line)``: 1-based physical line numbers of lines tagged
+    with blank lines kept, computed per split without any global sort."""
+    splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_rid0"))
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    info = sized_broadcast(splits.select("_file", "_block", "_rid0", "_offset"))
+    return tagged.join(info, ["_file", "_block"]).select(
+        "_file",
+        (F.col("_rid") - F.col("_rid0") + F.col("_offset") + 1).alias("line_no"),
+        F.col("_line").alias("line"),
     )
 
 

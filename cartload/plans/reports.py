@@ -602,7 +602,7 @@ def sample_trips_by_month(
     partitioning or task order, and a different seed draws a different one.
     """
     t = yellow(spark, tables_dir)
-    u = (F.xxhash64(F.lit(int(seed)), "source_file", "file_row") & F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(
+    u = F.xxhash64(F.lit(int(seed)), "source_file", "file_row").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(
         float(2**63)
     )
     return t.where(u < F.lit(float(fraction)))

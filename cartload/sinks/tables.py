@@ -9,6 +9,7 @@ stop yields the same table.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -40,9 +41,9 @@ class Target:
     def is_jdbc(self) -> bool:
         return self.url is not None
 
-    def ident(self, name: str | None = None) -> str:
-        """Quoted catalog identifier of this table (or a sibling name)."""
-        part = _quote(name if name is not None else self.name)
+    def ident(self, suffix: str = "") -> str:
+        """Quoted catalog identifier of this table (or a sibling with a suffix)."""
+        part = _quote(catalog_name(self.name) + suffix)
         return f"{_quote(self.database)}.{part}" if self.database else part
 
 
@@ -50,6 +51,22 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+_PLAIN = re.compile(r"[a-z0-9_]+")
+
+
+def catalog_name(name: str) -> str:
+    """The catalog identifier standing for a table name used exactly as given.
+
+    The catalog accepts only lower-case letters, digits and '_', and folds
+    case, so names such as ' trips' or 'Trips' would collide with 'trips'
+    or be refused. Plain names are kept; any other name becomes 'x__'
+    followed by the hex of its UTF-8 bytes, which no plain name starts with.
+    """
+    if _PLAIN.fullmatch(name) and not name.startswith("x__"):
+        return name
+    return "x__" + name.encode("utf-8").hex()
+
+
 def table_exists(spark: SparkSession, target: Target) -> bool:
     if target.is_jdbc:
         try:
@@ -157,11 +174,11 @@ def load_table(df: DataFrame, target: Target, batch_size: int = DEFAULT_BATCH_SI
         staged = spark.read.parquet(path)
         _jdbc_write(staged, target, "overwrite", batch_size)
         return
-    staging = f"{target.name}__staging_{uuid.uuid4().hex[:12]}"
+    staging = target.ident(f"__staging_{uuid.uuid4().hex[:12]}")
     try:
-        df.write.saveAsTable(target.ident(staging))
+        df.write.saveAsTable(staging)
     except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {target.ident(staging)}")
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
     spark.sql(f"DROP TABLE IF EXISTS {target.ident()}")
-    spark.sql(f"ALTER TABLE {target.ident(staging)} RENAME TO {target.ident()}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {target.ident()}")

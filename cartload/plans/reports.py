@@ -26,6 +26,7 @@ from cartload.functions.trips import (
     pickup_month,
     usable_duration,
 )
+from cartload.operators.dedupe import first_copies
 from cartload.operators.stats import exact_median
 from cartload.operators.topk import top_k_per_group
 from cartload.schemas import YELLOW_COLUMNS
@@ -834,12 +835,7 @@ def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     Records repeat when all 18 trip columns are equal (NULL equal to NULL,
     -0.0 equal to 0.0, as grouping keys compare).
     """
-    return (
-        yellow(spark, tables_dir)
-        .groupBy(*YELLOW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n_copies"), F.min(F.struct("source_file", "file_row")).alias("_first"))
-        .select("_first.source_file", "_first.file_row", "n_copies", *YELLOW_COLUMNS)
-    )
+    return first_copies(yellow(spark, tables_dir), YELLOW_COLUMNS)
 
 
 DEDUPE_TRIPS_SQL = """

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.operators.dedupe import first_copies
 from cartload.schemas import YELLOW_COLUMNS
 from cartload.streaming.batches import earlier_batches, read_batches, run_to_end, write_batch
 
@@ -80,8 +81,7 @@ def dedupe_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        firsts = df.groupBy(*YELLOW_COLUMNS).agg(F.min(F.struct("source_file", "file_row")).alias("_first"))
-        firsts = firsts.select("_first.source_file", "_first.file_row", *YELLOW_COLUMNS)
+        firsts = first_copies(df, YELLOW_COLUMNS).drop("n_copies")
         seen = earlier_batches(df.sparkSession, out, batch_id, YELLOW_SCHEMA)
         cond = [firsts[c].eqNullSafe(seen[c]) for c in YELLOW_COLUMNS]
         fresh = firsts.join(seen, cond, "left_anti")

@@ -16,7 +16,7 @@ from cartload.operators.limits import first_rows
 from cartload.schemas import YELLOW_TYPE_MAP
 from cartload.sinks.tables import DEFAULT_BATCH_SIZE, Target, append_table, load_table, read_table, replace_table
 from cartload.sources.extension import read_by_extension
-from cartload.sources.months import month_files, scan_month
+from cartload.sources.months import month_files, scan_month, scan_months
 
 
 def read_month(spark: SparkSession, root: str, year: int, month: int, type_map=YELLOW_TYPE_MAP) -> DataFrame:
@@ -92,30 +92,26 @@ def backfill_months(
 ) -> DataFrame:
     """Load months into one table partitioned by (file_year, file_month).
 
-    Each month is written with dynamic partition overwrite, so reloading a
-    month replaces only that month's rows, and a month that fails leaves
-    the others intact. ``index`` restarts at 0 in each month.
+    All requested months are read in one scan and written with dynamic
+    partition overwrite, so reloading a month replaces only that month's
+    rows. Missing files and bad values fail the run before anything is
+    committed, leaving every month as it was. ``index`` restarts at 0 in
+    each month.
     """
     if target.is_jdbc:
         raise ValueError("backfill needs a partitioned catalog table")
-    for year, month in months:
-        df = read_month(spark, root, year, month, type_map)
-        df = df.select(
-            F.lit(int(year)).alias("file_year"), F.lit(int(month)).alias("file_month"), *df.columns
-        )
-        if not spark.catalog.tableExists(target.ident()):
-            df.write.partitionBy("file_year", "file_month").saveAsTable(target.ident())
-        else:
-            # A static partition spec overwrites exactly this month.
-            view = f"_backfill_{int(year)}_{int(month)}"
-            df.drop("file_year", "file_month").createOrReplaceTempView(view)
-            data_cols = [c for c in spark.table(target.ident()).columns if c not in ("file_year", "file_month")]
-            cols = ", ".join(f"`{c}`" for c in data_cols)
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {target.ident()} "
-                f"PARTITION (file_year={int(year)}, file_month={int(month)}) SELECT {cols} FROM {view}"
-            )
-            spark.catalog.dropTempView(view)
+    df = scan_months(spark, root, list(months), type_map)
+    if not spark.catalog.tableExists(target.ident()):
+        df.write.partitionBy("file_year", "file_month").saveAsTable(target.ident())
+    else:
+        order = spark.table(target.ident()).columns
+        key = "spark.sql.sources.partitionOverwriteMode"
+        old = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            df.select(*order).write.insertInto(target.ident(), overwrite=True)
+        finally:
+            spark.conf.set(key, old)
     back = read_table(spark, target)
     lead = ["file_year", "file_month"]
     return back.select(*lead, *[c for c in back.columns if c not in lead])

@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.plans.jobs import load_month
-from cartload.sinks.tables import Target, read_table
+from cartload.session import work_path
+from cartload.sinks.tables import Target, load_table, read_table
 from cartload.sources.csv import list_files
+from cartload.sources.months import scan_months
 
 
 def source_month_stats(spark: SparkSession, month_root: str) -> DataFrame:
@@ -45,11 +46,21 @@ def reconcile_months(
     target_for: Callable[[int, int], Target],
     tolerance: float = 1e-6,
 ) -> DataFrame:
-    """Load each month into its own target, then compare counts and totals with the sources."""
+    """Load each month into its own target, then compare counts and totals with the sources.
+
+    The months are read and typed in one scan, written once to the work
+    folder, and each month's target is filled from that copy.
+    """
+    months = list(months)
+    path = work_path(spark, "months")
+    scan_months(spark, month_root, months).write.partitionBy("file_year", "file_month").parquet(path)
+    typed = spark.read.parquet(path)
     loaded = None
     for year, month in months:
-        back = load_month(spark, month_root, year, month, target_for(year, month))
-        stats = back.agg(
+        target = target_for(year, month)
+        rows = typed.where((F.col("file_year") == year) & (F.col("file_month") == month))
+        load_table(rows.drop("file_year", "file_month"), target)
+        stats = read_table(spark, target).agg(
             F.lit(int(year)).alias("file_year"),
             F.lit(int(month)).alias("file_month"),
             F.count(F.lit(1)).alias("loaded_rows"),

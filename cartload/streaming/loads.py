@@ -18,7 +18,7 @@ from cartload.sources.files import decode_utf8, list_entries, read_contents
 from cartload.streaming.batches import earlier_batches, run_to_end, write_batch
 
 
-def text_stream(spark: SparkSession, folder: str, name_glob: str, max_files: int = 1) -> DataFrame:
+def text_stream(spark: SparkSession, folder: str, name_glob: str, max_files: int = 16) -> DataFrame:
     """Lines of text files arriving below ``folder`` whose names match the glob."""
     return (
         spark.readStream.format("text")
@@ -181,7 +181,7 @@ def text_folder_stream(
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 50)
+        .option("maxFilesPerTrigger", 2000)
         .load(root)
         .select("path")
     )

@@ -7,9 +7,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest lookup side, in rows, that is broadcast to every task.
+# Largest lookup side that is broadcast to every task: rows and estimated bytes.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def work_root(spark: SparkSession) -> str:
@@ -41,11 +43,32 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side's row count.
+def estimated_row_bytes(schema: T.StructType) -> int:
+    """A generous per-row size estimate from a schema (strings 64 bytes, arrays 16 elements)."""
 
-    Over the bound the frame is returned unhinted, and the join falls back to
-    a shuffle join (with adaptive skew handling).
+    def width(dt: T.DataType) -> int:
+        if isinstance(dt, T.StructType):
+            return sum(width(f.dataType) for f in dt.fields) + 8
+        if isinstance(dt, T.ArrayType):
+            return 16 * width(dt.elementType) + 16
+        if isinstance(dt, T.MapType):
+            return 16 * (width(dt.keyType) + width(dt.valueType)) + 16
+        if isinstance(dt, (T.StringType, T.BinaryType)):
+            return 64
+        return 8
+
+    return width(schema)
+
+
+def sized_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Hint a broadcast only after checking the side's size.
+
+    The side's rows are counted and its bytes estimated from the schema;
+    over either bound the frame is returned unhinted, and the join falls
+    back to a shuffle join (with adaptive skew handling).
     """
     n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    small = n <= max_rows and n * estimated_row_bytes(df.schema) <= max_bytes
+    return F.broadcast(df) if small else df

@@ -155,12 +155,11 @@ def lines_from_tagged(spark: SparkSession, tagged: DataFrame, tokens=NA_TOKENS)
         .withColumn("_file_offset", F.coalesce(F.sum("_n_data").over(before_files), F.lit(0)))
         .cache()
     )
-    split_info = sized_broadcast(
-        splits.join(files.select("_file", "_header", "_file_offset"), "_file").select(
-            "_file", "_block", "_rid0", "_first", "_split_offset", "_header", "_file_offset"
-        )
-    )
-    rows = tagged.join(split_info, ["_file", "_block"])
+    # Two lookups, each broadcast only if small: one row per split (ids and
+    # offsets) and one row per file (header and file offset).
+    split_info = sized_broadcast(splits.select("_file", "_block", "_rid0", "_first", "_split_offset"))
+    file_info = sized_broadcast(files.select("_file", "_header", "_file_offset"))
+    rows = tagged.join(split_info, ["_file", "_block"]).join(file_info, "_file")
     is_header = F.col("_first") & (F.col("_rid") == F.col("_rid0"))
     file_index = (
         F.col("_rid") - F.col("_rid0") - F.col("_first").cast("long") + F.col("_split_offset")

@@ -90,6 +90,3 @@ def reconcile_months(
         ).alias("matches"),
     )
 
-
-def read_back(spark: SparkSession, target: Target) -> DataFrame:
-    return read_table(spark, target)

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.trips import (
-    duration_minutes,
     file_month,
     file_year_month,
     lookup_text,

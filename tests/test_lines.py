@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import datetime
+import re
 
 import duckdb
 import pytest
@@ -14,9 +16,6 @@ from cartload.schemas import YELLOW_COLUMNS, YELLOW_TYPE_MAP
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
-import datetime
-import re
-
 
 def _lines(tables):
     return duckdb.sql(

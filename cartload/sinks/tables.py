@@ -28,14 +28,16 @@ class Target:
 
     ``name`` is used exactly as given (spaces and all) as one identifier.
     Without ``url`` it names a table of the Spark catalog, optionally in
-    ``database``; with ``url`` it names a table of that JDBC database, and
-    ``properties`` carries the user, password and driver class.
+    ``database``; with ``url`` it names a table of that JDBC database,
+    ``properties`` carries the user, password and driver class, and
+    ``max_connections`` caps the concurrent JDBC writers.
     """
 
     name: str
     database: str | None = None
     url: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
+    max_connections: int | None = None
 
     @property
     def is_jdbc(self) -> bool:
@@ -97,15 +99,17 @@ def _jdbc_name(name: str) -> str:
 
 
 def _jdbc_write(df: DataFrame, target: Target, mode: str, batch_size: int) -> None:
-    (
+    writer = (
         df.write.format("jdbc")
         .mode(mode)
         .option("url", target.url)
         .option("dbtable", _jdbc_name(target.name))
         .option("batchsize", str(batch_size))
         .options(**dict(target.properties))
-        .save()
     )
+    if target.max_connections:
+        writer = writer.option("numPartitions", str(int(target.max_connections)))
+    writer.save()
 
 
 def replace_table(df: DataFrame, target: Target) -> None:

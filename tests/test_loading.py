@@ -140,6 +140,7 @@ def test_jdbc_replace_and_append(spark):
         "ZONES",
         url="jdbc:derby:memory:cartload_tests;create=true",
         properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"},
+        max_connections=2,
     )
     sinks.load_table(spark.createDataFrame([(1, "x")], "a bigint, b string"), t)
     sinks.replace_table(spark.createDataFrame([], "LocationID bigint, Zone string, Borough string"), t)

@@ -895,3 +895,48 @@ WHERE regexp_matches(Borough, '^\\s|\\s$|\\s\\s') OR regexp_matches(Zone, '^\\s|
 UNION ALL
 SELECT LocationID, 'duplicate_name' FROM n WHERE nz IN (SELECT nz FROM c)
 """
+
+
+def file_duplicate_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trip file of either service: records, distinct records and repeated copies.
+
+    A record repeats another of the same file when every trip column is
+    equal (NULL equal to NULL, -0.0 equal to 0.0). A load-quality check that
+    shows where deduplication matters, computed with one aggregation per
+    service: copies are counted per (file, record) first, then summed per file.
+    """
+    def per_file(df: DataFrame, service: str) -> DataFrame:
+        cols = [c for c in df.columns if c not in ("source_file", "file_row")]
+        copies = df.groupBy("source_file", *cols).agg(F.count(F.lit(1)).alias("_c"))
+        return copies.groupBy("source_file").agg(
+            F.sum("_c").alias("n_records"),
+            F.count(F.lit(1)).alias("n_distinct"),
+        ).select(
+            F.lit(service).alias("service"),
+            "source_file",
+            "n_records",
+            "n_distinct",
+            (F.col("n_records") - F.col("n_distinct")).alias("n_repeated"),
+        )
+
+    return per_file(yellow(spark, tables_dir), "yellow").unionByName(per_file(green(spark, tables_dir), "green"))
+
+
+FILE_DUPLICATE_RATES_SQL = """
+WITH y AS (SELECT source_file, count(*) AS c FROM yellow_trips
+           GROUP BY source_file, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+                    trip_distance + 0.0, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID,
+                    payment_type, fare_amount + 0.0, extra + 0.0, mta_tax + 0.0, tip_amount + 0.0,
+                    tolls_amount + 0.0, improvement_surcharge + 0.0, total_amount + 0.0,
+                    congestion_surcharge + 0.0),
+g AS (SELECT source_file, count(*) AS c FROM green_trips
+      GROUP BY source_file, VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag,
+               RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance + 0.0,
+               fare_amount + 0.0, extra + 0.0, mta_tax + 0.0, tip_amount + 0.0, tolls_amount + 0.0,
+               ehail_fee + 0.0, improvement_surcharge + 0.0, total_amount + 0.0, payment_type, trip_type,
+               congestion_surcharge + 0.0)
+SELECT 'yellow' AS service, source_file, sum(c) AS n_records, count(*) AS n_distinct,
+       sum(c) - count(*) AS n_repeated FROM y GROUP BY source_file
+UNION ALL
+SELECT 'green', source_file, sum(c), count(*), sum(c) - count(*) FROM g GROUP BY source_file
+"""

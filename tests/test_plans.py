@@ -18,7 +18,7 @@ REPORTS = [
     "yellow_green_daily_counts", "revenue_rollup_borough_zone", "passenger_count_distribution",
     "store_and_fwd_share", "approx_distinct_routes", "fare_quantiles", "top_routes", "sample_trips_by_month",
     "column_profile", "union_taxi_services", "out_of_month_rows", "unknown_zone_trips", "flag_trip_anomalies",
-    "enrich_trips_with_zones", "dedupe_trips", "zone_lookup_issues",
+    "enrich_trips_with_zones", "dedupe_trips", "zone_lookup_issues", "file_duplicate_rates",
 ]
 
 

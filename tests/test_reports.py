@@ -37,6 +37,7 @@ CASES = [
     ("enrich_trips_with_zones", reports.ENRICH_TRIPS_WITH_ZONES_SQL),
     ("dedupe_trips", reports.DEDUPE_TRIPS_SQL),
     ("zone_lookup_issues", reports.ZONE_LOOKUP_ISSUES_SQL),
+    ("file_duplicate_rates", reports.FILE_DUPLICATE_RATES_SQL),
 ]
 
 

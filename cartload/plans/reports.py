@@ -29,7 +29,7 @@ from cartload.operators.dedupe import first_copies
 from cartload.operators.stats import exact_median
 from cartload.operators.topk import top_k_per_group
 from cartload.schemas import YELLOW_COLUMNS
-from cartload.session import sized_broadcast
+from cartload.session import save_table, sized_broadcast
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -795,22 +795,30 @@ FROM yellow_trips
 """
 
 
-def enrich_trips_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every trip record with pickup and dropoff borough and zone names."""
+def enriched_trips(trips: DataFrame, zone_lookup: DataFrame) -> DataFrame:
+    """Trip records with pickup and dropoff borough and zone names (lookup tokens as NULL).
+
+    The lookup is broadcast after a size check; the hot pickup zone is a
+    plain hash probe, so it never concentrates in one task.
+    """
     names = sized_broadcast(
-        zones(spark, tables_dir).select("LocationID", lookup_text("Borough").alias("b"), lookup_text("Zone").alias("z"))
+        zone_lookup.select("LocationID", lookup_text("Borough").alias("b"), lookup_text("Zone").alias("z"))
     )
     pu = names.select(F.col("LocationID").alias("PULocationID"), F.col("b").alias("pu_borough"), F.col("z").alias("pu_zone"))
     do = names.select(F.col("LocationID").alias("DOLocationID"), F.col("b").alias("do_borough"), F.col("z").alias("do_zone"))
     return (
-        yellow(spark, tables_dir)
-        .select("source_file", "file_row", "PULocationID", "DOLocationID")
+        trips.select("source_file", "file_row", "PULocationID", "DOLocationID")
         .join(pu, "PULocationID", "left")
         .join(do, "DOLocationID", "left")
         .select("source_file", "file_row", "PULocationID", "pu_borough", "pu_zone", "DOLocationID", "do_borough", "do_zone")
     )
 
 
+def enrich_trips_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip record with zone names, written as a table in the work folder and read back."""
+    return save_table(enriched_trips(yellow(spark, tables_dir), zones(spark, tables_dir)), "enriched-trips")
+
+
 _TOKENS_SQL = (
     "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
     "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
@@ -828,13 +836,18 @@ LEFT JOIN z d ON d.LocationID = t.DOLocationID
 """
 
 
-def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deduplicated_trips(trips: DataFrame) -> DataFrame:
     """One row per group of repeated trip records, with the copy count and the first copy's place.
 
     Records repeat when all 18 trip columns are equal (NULL equal to NULL,
     -0.0 equal to 0.0, as grouping keys compare).
     """
-    return first_copies(yellow(spark, tables_dir), YELLOW_COLUMNS)
+    return first_copies(trips, YELLOW_COLUMNS)
+
+
+def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated trips, written as a table in the work folder and read back."""
+    return save_table(deduplicated_trips(yellow(spark, tables_dir)), "deduplicated-trips")
 
 
 DEDUPE_TRIPS_SQL = """

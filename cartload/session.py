@@ -37,6 +37,13 @@ def work_path(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
+def save_table(df: DataFrame, kind: str) -> DataFrame:
+    """Write a frame as a Parquet table under the work folder and return it read back."""
+    path = work_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame to the reliable checkpoint folder."""
     work_root(df.sparkSession)

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.session import save_table
+
 ENTRY_SCHEMA = "dir_path string, name string, is_dir boolean, size bigint, path string"
 
 
@@ -87,24 +89,36 @@ def decode_utf8(content: str = "content") -> tuple[F.Column, F.Column]:
     return F.when(ok, text), ok
 
 
-def list_text_files(spark: SparkSession, folders: Sequence[str], skip_name: str = "list_files.py") -> DataFrame:
+def list_text_files(
+    spark: SparkSession,
+    folders: Sequence[str],
+    skip_name: str = "list_files.py",
+    quarantine: str | None = None,
+) -> DataFrame:
     """Every entry of the folders except ``skip_name``, with decoded contents.
 
     Empty files, sub-folders and names starting with '.' or '_' are listed.
     ``content`` is NULL for sub-folders and for files that are not valid
-    UTF-8, where ``utf8_ok`` is false (NULL for sub-folders).
+    UTF-8, where ``utf8_ok`` is false (NULL for sub-folders). With
+    ``quarantine`` the listing is written once to the work folder and the
+    undecodable files are written as a Parquet table at that path.
     """
     entries = list_entries(spark, folders).where(F.col("name") != skip_name)
     contents = read_contents(spark, entries)
     text, ok = decode_utf8()
     joined = entries.join(contents, "path", "left")
-    return joined.select(
+    listing = joined.select(
         "dir_path",
         "name",
         "is_dir",
         F.when(~F.col("is_dir"), text).alias("content"),
         F.when(~F.col("is_dir"), ok).alias("utf8_ok"),
     )
+    if quarantine is None:
+        return listing
+    listing = save_table(listing, "text-listing")
+    undecodable_files(listing).write.mode("overwrite").parquet(quarantine)
+    return listing
 
 
 def scan_text_folder(

@@ -167,3 +167,31 @@ def test_day_partitions(spark, folder):
     assert counts.get(4) is None and counts[3] == 5 and counts[1] == 10
     with pytest.raises(ValueError):
         write_day(df, f"{folder}/days", "x", day)
+
+
+def test_folder_listing_keeps_hidden_empty_and_subfolders(spark, folder):
+    from cartload.sources.files import list_text_files, scan_text_folder
+
+    # Made-up drop folder: a hidden file with bytes, an empty marker, a sub-folder,
+    # a byte-order mark with CRLF, bytes that are not UTF-8, and the skipped script.
+    d = f"{folder}/drop/batch_1"
+    os.makedirs(f"{d}/archive")
+    _write(f"{d}/_notes.txt", "hidden but kept")
+    _write(f"{d}/.keep", "")
+    _write(f"{d}/a.txt", "﻿line one\r\nline two")
+    with open(f"{d}/bad.txt", "wb") as fh:
+        fh.write(b"ok \xff\xfe end")
+    _write(f"{d}/list_files.py", "print('skip me')")
+    quarantine = f"{folder}/quarantine"
+    got = {(r["name"], r["is_dir"], r["content"], r["utf8_ok"]) for r in list_text_files(spark, [d], quarantine=quarantine).collect()}
+    assert got == {
+        ("_notes.txt", False, "hidden but kept", True),
+        (".keep", False, "", True),
+        ("archive", True, None, None),
+        ("a.txt", False, "﻿line one\r\nline two", True),
+        ("bad.txt", False, None, False),
+    }
+    assert [r["name"] for r in spark.read.parquet(quarantine).collect()] == ["bad.txt"]
+    assert scan_text_folder(spark, [d]).count() == 0
+    os.remove(f"{d}/bad.txt")
+    assert {r["name"] for r in scan_text_folder(spark, [d]).collect()} == {"a.txt"}

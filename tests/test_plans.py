@@ -42,19 +42,26 @@ def test_top_k_limits_before_the_shuffle(spark, name):
     assert plan.count("WindowGroupLimit") >= 2, name
 
 
-@pytest.mark.parametrize("name", ["borough_monthly_revenue", "revenue_rollup_borough_zone", "enrich_trips_with_zones"])
+@pytest.mark.parametrize("name", ["borough_monthly_revenue", "revenue_rollup_borough_zone"])
 def test_zone_lookup_is_broadcast(spark, name):
     plan = _plan(getattr(reports, name)(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, name
 
 
+def test_enrichment_broadcasts_the_lookup(spark):
+    tables = data_dir("sf0.01")
+    df = reports.enriched_trips(reports.yellow(spark, tables), reports.zones(spark, tables))
+    plan = _plan(df)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(reports.trips_per_day(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz,trip_distance:double,total_amount:double>" in plan
 
 
 def test_dedupe_uses_hash_aggregation(spark):
-    plan = _plan(reports.dedupe_trips(spark, data_dir("sf0.01")))
+    plan = _plan(reports.deduplicated_trips(reports.yellow(spark, data_dir("sf0.01"))))
     assert "SortAggregate" not in plan
 
 

@@ -29,6 +29,10 @@ def work_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="cartload-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
+    for local in ("file://", "file:"):
+        if root.startswith(local):
+            root = root[len(local):]
+            break
     return root.rstrip("/")
 
 

@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         # A node that is its own smallest neighbour keeps itself.
-        large = save_table(large.union(edges.where("a = b")).distinct(), "component-links")
+        large = large.union(edges.where("a = b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").union(least)
         edges = save_table(small.distinct(), "component-links")

@@ -11,8 +11,8 @@ confirmed on the full shingle sets.
 
 Large groups are not compared pair by pair. In each band's group, every set is
 first compared with one hub, the set with the most copies. Only groups that do
-not fall together that way are compared further, between the parts that are
-still separate, in blocks of ``BLOCK`` sets.
+not fall together that way are compared further: between the parts that are
+still separate, in blocks of bounded size.
 
 Defined results: null, empty and blank texts have no shingles and are linked
 with nothing. A text with fewer than k words is one shingle. Rows without an
@@ -41,7 +41,8 @@ BANDS = 32  # a pair of similarity 0.8 shares no band with a chance of 3 in a mi
 HASHES = BAND_HASHES * BANDS
 BATCH = 32  # hashes compared before a pair is judged again
 MISS = 1e-5  # chance of dropping a pair that reaches the threshold
-BLOCK = 512
+SET_BLOCK = 256  # full sets that one task holds at once, twice
+SIGNATURE_BLOCK = 4096  # signatures likewise; they are far smaller
 
 _RNG = np.random.default_rng(77)
 _FLIPS = _RNG.integers(0, 2**32, (HASHES, 1), dtype=np.uint32)
@@ -159,52 +160,96 @@ def _confirm(percent: int) -> Callable:
     return confirm
 
 
-def _block_pairs(nodes: np.ndarray, parts: np.ndarray, halves: np.ndarray, signatures: np.ndarray, threshold: float):
-    """Plausible pairs of different parts: within one half, or between two if there are two."""
-    first = halves == halves[0]
-    left, right = (np.flatnonzero(first), np.flatnonzero(~first)) if not first.all() else (np.arange(len(nodes)),) * 2
-    if len(left) * len(right) == 0:
-        return
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one cell after another, from rows sorted by cell that batches may cut anywhere."""
+    parts: list[pa.RecordBatch] = []
+    for batch in batches:
+        cells = batch.column("cell").to_numpy()
+        bounds = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
+        for start, end in zip(bounds, bounds[1:]):
+            if parts and parts[0].column("cell")[0].as_py() != cells[start]:
+                yield pa.Table.from_batches(parts).combine_chunks()
+                parts = []
+            parts.append(batch.slice(start, end - start))
+    if parts:
+        yield pa.Table.from_batches(parts).combine_chunks()
+
+
+def _find_visits(threshold: float) -> Callable:
+    """Which sets have to visit which homes: those of a plausible partner in another part.
+
+    Of a pair, the set whose part has fewer members in the cell is the visitor.
+    """
     need = least_matches(BATCH, threshold, MISS)
-    for i in left.tolist():
-        others = right[(parts[right] != parts[i]) & ((nodes[right] > nodes[i]) | (not first.all()))]
-        if len(others):
-            others = others[(signatures[others, :BATCH] == signatures[i, :BATCH]).sum(axis=1) >= need]
-        if len(others):
-            alive = plausible(np.broadcast_to(signatures[i], (len(others), HASHES)), signatures[others], threshold)
-            for j in others[alive].tolist():
-                yield (nodes[i], nodes[j]) if nodes[i] < nodes[j] else (nodes[j], nodes[i])
 
+    def visits(cell: pa.Table) -> set[tuple[int, int]]:
+        nodes, parts, halves, homes = (cell.column(c).to_numpy() for c in ("node", "part", "half", "home"))
+        _, own, counts = np.unique(parts, return_inverse=True, return_counts=True)
+        order = np.lexsort((nodes, counts[own]))  # visitors first
+        nodes, own, halves, homes = nodes[order], own[order], halves[order], homes[order]
+        signatures = _matrix(cell.column("signature").combine_chunks().take(pa.array(order)))
+        two = (halves != halves[0]).any()
+        found = set()
+        for i in range(len(nodes)):
+            others = np.flatnonzero((own[i + 1:] != own[i]) & ((halves[i + 1:] != halves[i]) | (not two))) + i + 1
+            if len(others):
+                others = others[(signatures[others, :BATCH] == signatures[i, :BATCH]).sum(axis=1) >= need]
+            if len(others):
+                alive = plausible(np.broadcast_to(signatures[i], (len(others), HASHES)), signatures[others], threshold)
+                found.update((int(nodes[i]), home) for home in np.unique(homes[others[alive]]).tolist())
+        return found
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: set[tuple[int, int]] = set()
+        for cell in _cells(batches):
+            found |= visits(cell)
+            if len(found) > 100_000:
+                yield _pairs(*np.array(sorted(found), np.int64).T)
+                found = set()
+        if found:
+            yield _pairs(*np.array(sorted(found), np.int64).T)
+
+    return find
+
+
+def shared_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every set of a with every set of b."""
+    sizes = [len(s) for s in (*a, *b)]
+    _, column, counts = np.unique(np.concatenate([*a, *b]), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    common = counts[column] > 1
+    row, column = row[common], np.unique(column[common], return_inverse=True)[1]
+    out = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, 4096):
+        at = (column >= start) & (column < start + 4096)
+        table = np.zeros((len(sizes), 4096), np.float32)
+        table[row[at], column[at] - start] = 1
+        out += table[:len(a)] @ table[len(a):].T
+    return out
+
+
+def _confirm_visits(percent: int) -> Callable:
+    """Links between the visitors and the residents of each cell, one for each visitor and part."""
 
-def _compare_blocks(threshold: float) -> Callable:
-    """Compare the rows of each cell; cells arrive one after the other, possibly cut by batches."""
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            nodes, parts = (cell.column(c).to_numpy() for c in ("node", "part"))
+            visitor = cell.column("visitor").to_numpy()
+            sets = [np.frombuffer(s, np.uint64) for s in cell.column("shingles").to_pylist()]
+            guests, hosts = np.flatnonzero(visitor), np.flatnonzero(~visitor)
+            both = shared_counts([sets[i] for i in guests], [sets[i] for i in hosts])
+            sizes = np.array([len(s) for s in sets])
+            linked = 100 * both >= percent * (sizes[guests][:, None] + sizes[hosts] - both)
+            linked &= parts[guests][:, None] != parts[hosts]
+            pairs = []
+            for i in np.flatnonzero(linked.any(axis=1)).tolist():
+                found = hosts[linked[i]]
+                found = found[np.unique(parts[found], return_index=True)[1]]
+                pairs += [(nodes[guests[i]], nodes[j]) for j in found.tolist()]
+            if pairs:
+                yield _pairs(*np.array(pairs, np.int64).T)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-            cells = table.column("cell").to_numpy()
-            last = int(np.flatnonzero(cells != cells[-1])[-1]) + 1 if (cells != cells[-1]).any() else 0
-            rest = table.slice(last).combine_chunks().to_batches()[0]
-            yield from _compare_cells(table.slice(0, last), threshold)
-        if rest is not None:
-            yield from _compare_cells(pa.Table.from_batches([rest]), threshold)
-
-    return compare
-
-
-def _compare_cells(table: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
-    if not table.num_rows:
-        return
-    cells, nodes, parts, halves = (table.column(c).to_numpy() for c in ("cell", "node", "part", "half"))
-    signatures = _matrix(table.column("signature").combine_chunks())
-    bounds = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
-    found = set()
-    for start, end in zip(bounds, bounds[1:]):
-        at = slice(start, end)
-        found.update(_block_pairs(nodes[at], parts[at], halves[at], signatures[at], threshold))
-    pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
-    yield _pairs(pairs[:, 0], pairs[:, 1])
+    return confirm
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -214,25 +259,62 @@ def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _separate_members(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of band groups that links have not joined into one part, dealt into cells to compare.
+def _homes(groups: DataFrame) -> DataFrame:
+    """A home for every grouped set: up to about ``SET_BLOCK`` sets that share their highest hub."""
+    families = groups.groupBy("node").agg(F.max_by("hub", "hub_rank").alias("family"))
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / SET_BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("node", F.lit("home")), F.col("blocks"))
+    return save_table(families.join(sizes, "family").select("node", F.xxhash64("family", block).alias("home")), "near-homes")
+
 
-    A group of up to ``BLOCK`` sets is one cell. A larger one is cut into
-    blocks, and every two of its blocks make a cell.
+def _links_between_parts(
+    groups: DataFrame, links: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int
+) -> DataFrame:
+    """Links between sets of one band group that the links so far have not joined into one part.
+
+    Band groups are compared by signatures, in cells of at most two blocks.
+    That tells which sets have to be compared in full, and with whose homes.
+    Each home then receives its visitors, again a block at a time, so a full
+    set is sent once for every home and not for every pair or band.
     """
-    known = connected_components(links).withColumnRenamed("component", "part")
+    parts = connected_components(links).withColumnRenamed("component", "part")
+    homes = _homes(groups)
     members = save_table(
-        groups.where("n > 2").join(known, "node", "left").select("band", "node", "n", F.coalesce("part", "node").alias("part")),
+        groups.where("n > 2").join(parts, "node", "left").select("band", "node", "n", F.coalesce("part", "node").alias("part")),
         "near-members",
     )
     open_bands = members.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    return (
+    visits = (
         members.join(open_bands.select("band"), "band")
-        .withColumn("blocks", blocks)
+        .withColumn("blocks", F.ceil(F.col("n") / SIGNATURE_BLOCK).cast("int"))
         .withColumn("half", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("node", "part", "half", F.xxhash64("band", F.least("half", "other"), F.greatest("half", "other")).alias("cell"))
+        .withColumn("cell", F.xxhash64("band", F.least("half", "other"), F.greatest("half", "other")))
+        .join(homes, "node")
+        .join(signatures, "node")
+        .select("cell", "node", "part", "half", "home", "signature")
+        .repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(_find_visits(percent / 100), "a bigint, b bigint")
+        .select(F.col("a").alias("node"), F.col("b").alias("home"))
+        .distinct()
+    )
+    visits = save_table(visits, "near-visits")
+    blocks = visits.groupBy("home").agg(F.ceil(F.count("*") / SET_BLOCK).cast("int").alias("blocks"))
+    guests = visits.join(blocks, "home").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    hosts = homes.join(blocks, "home").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return save_table(
+        guests.withColumn("visitor", F.lit(True))
+        .unionByName(hosts.withColumn("visitor", F.lit(False)))
+        .join(parts, "node", "left")
+        .join(sets, "node")
+        .select(
+            F.xxhash64("home", "block").alias("cell"), "node", F.coalesce("part", "node").alias("part"), "visitor", "shingles"
+        )
+        .repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(_confirm_visits(percent), "a bigint, b bigint"),
+        "near-links",
     )
 
 
@@ -270,7 +352,8 @@ def near_duplicates(
         F.xxhash64(F.lit(i), F.substring("signature", 2 * BAND_HASHES * i + 1, 2 * BAND_HASHES)) for i in range(BANDS)
     ))
     members = nodes.select("node", rank.alias("rank"), F.explode(keys).alias("band"))
-    hubs = members.groupBy("band").agg(F.max_by("node", "rank").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    hubs = members.groupBy("band").agg(F.max_by("node", "rank").alias("hub"), F.max("rank").alias("hub_rank"), F.count("*").alias("n"))
+    hubs = hubs.where("n > 1")
     groups = save_table(members.select("node", "band").join(hubs, "band"), "near-groups")
 
     grouped = nodes.join(groups.select("node").distinct(), "node").select("node", "set_id", "text_hash")
@@ -284,25 +367,14 @@ def near_duplicates(
         "near-sets",
     )
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return save_table(
-            _with_both(pairs, sets, "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(_confirm(percent), "a bigint, b bigint"),
-            "near-links",
-        )
-
     stars = groups.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     stars = _with_both(stars, nodes, "signature").select("a", "b", "signature_a", "signature_b")
-    links = confirmed(stars.mapInArrow(_prune(threshold), "a bigint, b bigint"))
-    others = (
-        _separate_members(groups, links)
-        .join(nodes.select("node", "signature"), "node")
-        .repartition("cell")
-        .sortWithinPartitions("cell")
-        .select("cell", "node", "part", "half", "signature")
-        .mapInArrow(_compare_blocks(threshold), "a bigint, b bigint")
-        .distinct()
+    stars = _with_both(stars.mapInArrow(_prune(threshold), "a bigint, b bigint"), sets, "shingles")
+    links = save_table(
+        stars.select("a", "b", "shingles_a", "shingles_b").mapInArrow(_confirm(percent), "a bigint, b bigint"), "near-links"
     )
-    components = connected_components(links.union(confirmed(others)))
+    more = _links_between_parts(groups, links, nodes.select("node", "signature"), sets, percent)
+    components = connected_components(links.union(more))
     named = nodes.select("node", "set_id", "id").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000  # text handled at once; a longer document is a chunk of its own
+CHUNK_BYTES = 1_000_000  # text handled at once; a longer document is a chunk of its own
 _RNG = np.random.default_rng(20_11)
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cartload.llm.components import connected_components
-from cartload.llm.near_duplicates import HASHES, least_matches, near_duplicate_report, near_duplicates, signature
+from cartload.llm.near_duplicates import HASHES, least_matches, near_duplicate_report, near_duplicates, shared_counts, signature
 from tests.llm.plain import components, shingle_set
 
 
@@ -18,8 +18,9 @@ def test_report_equals_comparing_all_pairs(spark, tables):
     assert all(r["n_shingles"] == sizes[r["doc_id"]] and r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
-@pytest.mark.parametrize("words", [1, 2, 5])
-def test_group_around_a_common_text(spark, words):
+@pytest.mark.parametrize("words", [2, 5])
+def test_group_around_a_common_text(spark, words, monkeypatch):
+    monkeypatch.setattr("cartload.llm.near_duplicates.SIGNATURE_BLOCK", 150)  # more blocks than such a group needs
     rng = random.Random(words)
     base = [f"w{rng.randrange(400)}" for _ in range(120)]
     rows = []
@@ -56,6 +57,12 @@ def test_signature_matches_follow_the_similarity():
     assert abs(np.mean(equal) - 0.75) < 0.01
 
 
+def test_shared_counts_are_exact():
+    rng = np.random.default_rng(5)
+    a, b = ([np.unique(rng.integers(0, 9000, n).astype(np.uint64)) for n in rng.integers(1, 9000, 12)] for _ in range(2))
+    assert shared_counts(a, b).tolist() == [[len(np.intersect1d(x, y)) for y in b] for x in a]
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     from math import comb
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Integer text: an optional sign, digits, and an optional fraction of zeros.
 INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*$"
+# Number text: digits with an optional fraction and exponent, or an infinity or nan.
+NUMBER_TEXT = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)\s*$"
 # Timestamp text: 'YYYY-MM-DD HH:MM:SS' with up to six fraction digits.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
@@ -50,12 +52,13 @@ def _fail(name: str, target: str, text: Column) -> Column:
 def try_bigint(text: Column) -> Column:
     """BIGINT of integer text ('1', '-2', '1.0'), NULL when it does not convert."""
     digits = F.regexp_extract(text, INTEGER_TEXT, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    # Most values are plain digits, which convert without the pattern.
+    return F.coalesce(text.try_cast("bigint"), F.when(digits != "", digits.try_cast("bigint")))
 
 
 def try_double(text: Column) -> Column:
-    """DOUBLE of numeric text, NULL when it does not convert."""
-    return text.try_cast("double")
+    """DOUBLE of numeric text, NULL when it does not convert ('1D' and hexadecimal do not)."""
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
 def try_timestamp_ntz(text: Column) -> Column:

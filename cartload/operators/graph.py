@@ -9,6 +9,8 @@ a lost executor recomputes at most one step.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 200,
+    max_iter: int = 10_000,
     src: str = "src",
     dst: str = "dst",
     weight: str = "weight",
@@ -33,7 +35,8 @@ def pagerank(
 
     The fixed point of r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/out(u) + D/N),
     where D is the rank held by nodes without outgoing weight, iterated until
-    the L1 change falls below ``tol``.
+    the L1 change falls below ``tol``. Not getting there within ``max_iter``
+    steps is an error.
     """
     e = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.sum(weight).alias("w"))
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
@@ -74,10 +77,12 @@ def pagerank(
         dangling_mass = stats["dm"]
         if stats["diff"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still changed by {stats['diff']} after {max_iter} steps")
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)``: the smallest node id reachable over undirected edges.
 
     Minimum-label propagation: every round each node takes the smallest
@@ -87,7 +92,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     und = e.union(e.select("b", "a")).where(F.col("a") != F.col("b")).distinct().cache()
     nodes = e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct()
     labels = _settle(nodes.withColumn("label", F.col("node")), 0)
-    for step in range(1, max_iter + 1):
+    for step in count(1):
         seen = und.join(labels.select(F.col("node").alias("a"), "label"), "a").groupBy(F.col("b").alias("node")).agg(
             F.min("label").alias("m")
         )

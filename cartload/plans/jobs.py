@@ -12,9 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.operators.limits import first_rows
 from cartload.schemas import YELLOW_TYPE_MAP
-from cartload.sinks.tables import DEFAULT_BATCH_SIZE, Target, append_table, load_table, read_table, replace_table
+from cartload.session import save_table
+from cartload.sinks.tables import DEFAULT_BATCH_SIZE, Target, load_table, read_table
 from cartload.sources.extension import read_by_extension
 from cartload.sources.months import month_files, scan_month, scan_months
 
@@ -77,9 +77,8 @@ def load_sample(
     type_map=YELLOW_TYPE_MAP,
 ) -> DataFrame:
     """Replace ``target`` with the first ``n`` typed rows of a month, numbered from 0."""
-    rows = first_rows(read_month(spark, root, year, month, type_map), n, order_by="index")
-    replace_table(rows, target)
-    append_table(rows, target)
+    rows = save_table(scan_month(spark, root, year, month, type_map, with_index=True, first=n), "sample")
+    load_table(rows, target)  # every value has converted by now
     return read_table(spark, target)
 
 
@@ -96,7 +95,8 @@ def backfill_months(
     partition overwrite, so reloading a month replaces only that month's
     rows. Missing files and bad values fail the run before anything is
     committed, leaving every month as it was. ``index`` restarts at 0 in
-    each month.
+    each month. Columns that the table lacks are added to it, and columns
+    that the files lack are NULL.
     """
     if target.is_jdbc:
         raise ValueError("backfill needs a partitioned catalog table")
@@ -104,12 +104,21 @@ def backfill_months(
     if not spark.catalog.tableExists(target.ident()):
         df.write.partitionBy("file_year", "file_month").saveAsTable(target.ident())
     else:
-        order = spark.table(target.ident()).columns
+        present = spark.table(target.ident()).schema
+        added = [f for f in df.schema if f.name not in present.names]
+        if added:
+            columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in added)
+            spark.sql(f"ALTER TABLE {target.ident()} ADD COLUMNS ({columns})")
+            present = spark.table(target.ident()).schema
+        columns = [
+            F.col(f"`{f.name}`").cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in present
+        ]
         key = "spark.sql.sources.partitionOverwriteMode"
         old = spark.conf.get(key)
         spark.conf.set(key, "dynamic")
         try:
-            df.select(*order).write.insertInto(target.ident(), overwrite=True)
+            df.select(*columns).write.insertInto(target.ident(), overwrite=True)
         finally:
             spark.conf.set(key, old)
     back = read_table(spark, target)

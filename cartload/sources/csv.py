@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartload.functions.casts import convert_or_fail, try_convert
+from cartload.functions.casts import convert_or_fail, try_convert, try_double
 from cartload.functions.csvtext import split_fields
 from cartload.functions.nulls import NA_TOKENS, null_tokens_in_array
 from cartload.session import sized_broadcast, work_path
@@ -194,6 +194,11 @@ def read_csv_lines(
     return lines_from_tagged(spark, spark.read.parquet(path), tokens)
 
 
+def first_lines(lines: CsvLines, n: int) -> CsvLines:
+    """Only the first n data lines of the scan, files in path order."""
+    return CsvLines(rows=lines.rows.orderBy("_scan_index").limit(n), files=lines.files)
+
+
 def type_rows(
     lines: CsvLines,
     type_map: Mapping[str, str],
@@ -248,7 +253,7 @@ def inference_aggs(text: Column, name: str) -> list[Column]:
     """Aggregates telling whether every non-NULL value is integer, float or boolean."""
     present = text.isNotNull()
     is_int = text.rlike(r"^[+-]?[0-9]+$") & text.try_cast("bigint").isNotNull()
-    is_num = text.try_cast("double").isNotNull()
+    is_num = try_double(text).isNotNull()
     is_bool = text.isin("True", "False", "true", "false", "TRUE", "FALSE")
     return [
         F.count(text).alias(f"{name}__n"),
@@ -312,9 +317,11 @@ def read_csv_typed(
     same values; map entries absent from every header are ignored, and
     unlisted columns are inferred (integer, float, boolean, else text).
     """
-    lines = read_csv_lines(spark, paths, name_glob)
-    typed = type_rows(lines, type_map, keep=keep)
-    if infer_unlisted:
-        unlisted = [c for c in typed.columns if c not in type_map and c not in keep]
-        typed = apply_inferred(typed, infer_types(typed, unlisted))
-    return typed
+    typed = type_rows(read_csv_lines(spark, paths, name_glob), type_map, keep=keep)
+    return infer_unlisted_columns(typed, type_map, keep) if infer_unlisted else typed
+
+
+def infer_unlisted_columns(typed: DataFrame, type_map: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Type the columns that a type map leaves as text by what all their values are."""
+    unlisted = [c for c in typed.columns if c not in type_map and c not in keep]
+    return apply_inferred(typed, infer_types(typed, unlisted))

@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import cached_property
 
 import pyarrow as pa
 import regex
@@ -28,6 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartload.llm.rows import in_small_batches
+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are split before merging bytes; it belongs to the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,10 +52,15 @@ class TreeCodec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, leaf: int = LEAF_CHARS):
         self.leaf = max(leaf, 2)
         self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        self.pieces = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
         self.pattern = regex.compile(pattern)
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
 
+    @cached_property
+    def pieces(self) -> tiktoken.Encoding:
+        """Takes any text as one piece; only very long runs need it."""
+        return tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+
     def encode(self, text: str) -> list[int]:
         if len(text) <= self.leaf:
             return self.encoding.encode_ordinary(text)
@@ -112,8 +120,13 @@ def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.Recor
     return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Every row with the token ids of its whole text in a new column."""
+def encode_texts(
+    docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids", intact: str | None = None
+) -> DataFrame:
+    """Every row with the token ids of its whole text in a new column.
+
+    ``intact`` names another new column: whether the ids decode to the text again.
+    """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,9 +135,16 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 texts = part.column(text)
                 found = [codec.encode(t.as_py() or "") for t in texts]
-                yield _with_column(part, ids, pa.array(found, pa.list_(pa.int32())))
+                out = _with_column(part, ids, pa.array(found, pa.list_(pa.int32())))
+                if intact:
+                    same = [codec.decode(i) == (t.as_py() or "").encode() for i, t in zip(found, texts)]
+                    out = _with_column(out, intact, pa.array(same, pa.bool_()))
+                yield out
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+    added = [T.StructField(ids, T.ArrayType(T.IntegerType()))]
+    if intact:
+        added.append(T.StructField(intact, T.BooleanType()))
+    return in_small_batches(docs).mapInArrow(encode, T.StructType([*docs.schema, *added]))
 
 
 def decode_ids(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -139,7 +159,7 @@ def decode_ids(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", out:
                 found = pa.array([codec.decode(x.as_py() or []) for x in part.column(ids)], pa.binary())
                 yield _with_column(part.select([f.name for f in rest]), out, found)
 
-    return tokens.mapInArrow(decode, T.StructType([*rest, T.StructField(out, T.BinaryType())]))
+    return in_small_batches(tokens).mapInArrow(decode, T.StructType([*rest, T.StructField(out, T.BinaryType())]))
 
 
 def default_ranks() -> str:

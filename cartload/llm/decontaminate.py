@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.llm.hashset import contains, hash_set
+from cartload.llm.rows import in_small_batches
 from cartload.llm.words import ALPHANUMERIC, WordHasher, Words, join_hashes, mix
 from cartload.session import save_table
 
@@ -190,6 +191,7 @@ def find_contamination(
     distinct item ids as strings). Items of fewer than ``window`` words match
     as a whole.
     """
+    docs = in_small_batches(docs)
     id_type = docs.schema[doc_id].dataType.simpleString()
     item_type = items.schema[item_id].dataType.simpleString()
     items = save_table(

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartload.llm.rows import in_small_batches
 from cartload.llm.words import ALPHANUMERIC, WordHasher
 
 SAMPLES = 128
@@ -85,7 +86,7 @@ def add_fingerprints(docs: DataFrame, text: str = "text", out: str = "fingerprin
             found = pa.array(_text(fingerprint([t.as_py() or "" for t in batch.column(text)])), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, out])
 
-    return docs.mapInArrow(add, T.StructType([*docs.schema, T.StructField(out, T.StringType())]))
+    return in_small_batches(docs).mapInArrow(add, T.StructType([*docs.schema, T.StructField(out, T.StringType())]))
 
 
 def likeness(a: F.Column, b: F.Column) -> F.Column:
@@ -123,7 +124,7 @@ def compare_with_next(docs: DataFrame, slices: int | None = None) -> DataFrame:
     gets the document after its last one.
     """
     slices = slices or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("key"), "text")
+    docs = in_small_batches(docs).select("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("key"), "text")
     bounds, first = _slices(docs, slices)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

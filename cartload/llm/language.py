@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartload.llm.rows import in_small_batches
+
 BINS = 2**16
 SIZES = (1, 2, 3)
 ROWS_PER_LANGUAGE = 1000
@@ -135,8 +137,9 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[np.ndarra
             [pa.array(np.append(used, -1), pa.int32()), pa.array(np.append(total[used], n), pa.int64())], ["bin", "n"]
         )
 
+    counts = in_small_batches(docs).select(text).mapInArrow(count, "bin int, n bigint")
     out, n = np.zeros(BINS, np.int64), 0
-    for at, number in docs.select(text).mapInArrow(count, "bin int, n bigint").groupBy("bin").sum("n").collect():
+    for at, number in counts.groupBy("bin").sum("n").collect():
         if at < 0:
             n = number
         else:
@@ -181,7 +184,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
             yield pa.RecordBatch.from_arrays([*batch.columns, names, scores], [*batch.schema.names, "lang_pred", "score"])
 
     added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    return docs.mapInArrow(predict, T.StructType([*docs.schema, *added]))
+    return in_small_batches(docs).mapInArrow(predict, T.StructType([*docs.schema, *added]))
 
 
 def held_out(key: str) -> F.Column:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm.components import connected_components
 from cartload.llm.hashset import contains, hash_set
-from cartload.llm.rows import without_rows
+from cartload.llm.rows import in_small_batches, without_rows
 from cartload.llm.words import NON_SPACE, WordHasher, shingles
 from cartload.session import save_table
 
@@ -329,6 +329,7 @@ def near_duplicates(
     links, and ``component``, a number that only linked rows and copies share
     (null for rows without shingles).
     """
+    docs = in_small_batches(docs)
     id_type = docs.schema[doc_id].dataType.simpleString()
     threshold = percent / 100
     docs = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))

@@ -1,4 +1,4 @@
-"""Taking rows out of a table by their id and text."""
+"""Helpers for tables of whole texts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,19 @@ from pyspark.sql import functions as F
 from cartload.session import sized_broadcast
 
 
+BATCH_BYTES = 4 * 2**20
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same frame, after bounding the bytes of the session's Arrow batches.
+
+    Spark's own bounds let 64 MB of texts into one batch, which is held
+    several times over while it moves between the JVM and Python.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return texts
+
+
 def without_rows(docs: DataFrame, keys: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows whose id and ``text_hash`` (xxhash64 of the text) are not among the keys.
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartload.llm.bpe import TreeCodec, default_ranks, read_ranks
+from cartload.llm.rows import in_small_batches
 
 KINDS = ("assign", "access", "hex", "random")
 MIN_RANDOM_CHARS = 20
@@ -110,7 +111,7 @@ def scan_secrets(docs: DataFrame, ranks_path: str, text: str = "text", mark: str
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found, span_type)], [*batch.schema.names, "secrets"])
 
     added = T.StructType.fromDDL(f"secrets {_SPANS}")
-    return docs.mapInArrow(scan, T.StructType([*docs.schema, *added]))
+    return in_small_batches(docs).mapInArrow(scan, T.StructType([*docs.schema, *added]))
 
 
 def _listed(spans: F.Column) -> F.Column:

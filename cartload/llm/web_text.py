@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartload.llm.rows import in_small_batches
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT = frozenset(
     "head script style noscript template iframe object svg math canvas audio video map form button select textarea "
@@ -215,7 +217,7 @@ def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> Da
             kept = batch.select([f.name for f in rest])
             yield pa.RecordBatch.from_arrays([*kept.columns, texts], [*kept.schema.names, text])
 
-    return pages.mapInArrow(extract, T.StructType([*rest, T.StructField(text, T.StringType())]))
+    return in_small_batches(pages).mapInArrow(extract, T.StructType([*rest, T.StructField(text, T.StringType())]))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.llm.bpe import decode_ids, default_ranks, encode_texts
+from cartload.llm.bpe import default_ranks, encode_texts
 from cartload.llm.decontaminate import find_contamination
 from cartload.llm.language import UNKNOWN, identify, train
 from cartload.llm.near_duplicates import keep_one_of_each
@@ -49,10 +49,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    encoded = encode_texts(docs, default_ranks()).withColumn("ids", F.col("token_ids"))
-    intact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "utf-8")
-    return decode_ids(encoded, default_ranks(), ids="ids").select(
-        "doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", intact.alias("intact")
+    return encode_texts(docs, default_ranks(), intact="intact").select(
+        "doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "intact"
     )
 
 

@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.session import work_path
+from cartload.plans.jobs import backfill_months
+from cartload.session import save_table, work_path
 from cartload.sinks.tables import Target, load_table, read_table
-from cartload.sources.csv import list_files
+from cartload.sources.csv import list_files, literal_path
 from cartload.sources.months import scan_months
 
 
@@ -20,7 +21,7 @@ def source_month_stats(spark: SparkSession, month_root: str) -> DataFrame:
     second reading of the sources that shares no code with the loader.
     """
     paths = list_files(spark, month_root, name_glob="yellow_tripdata_*.csv.gz")
-    raw = spark.read.option("header", "true").csv(paths)
+    raw = spark.read.option("header", "true").csv([literal_path(p) for p in paths])
     ym = r"(\d{4})-(\d{2})[^/]*$"
     file = F.col("_metadata.file_path")
     return (
@@ -39,6 +40,36 @@ def source_month_stats(spark: SparkSession, month_root: str) -> DataFrame:
     )
 
 
+def reconcile_backfill(
+    spark: SparkSession,
+    month_root: str,
+    months: Iterable[tuple[int, int]],
+    target: Target,
+    reload: tuple[int, int],
+    tolerance: float = 1e-6,
+) -> DataFrame:
+    """Reload one month of a backfilled table, then compare each month with its source files.
+
+    ``rows_before`` is what the table held of a month just before the reload.
+    All loaded figures come from the table itself.
+    """
+    month = ["file_year", "file_month"]
+    table = read_table(spark, target)
+    before = save_table(table.groupBy(month).agg(F.count(F.lit(1)).alias("rows_before")), "rows-before")
+    loaded = backfill_months(spark, month_root, [reload], target).groupBy(month).agg(
+        F.count(F.lit(1)).alias("loaded_rows"), F.sum("total_amount").alias("loaded_total")
+    )
+    wanted = spark.createDataFrame(list(months), "file_year int, file_month int")  # one row per month
+    out = wanted.join(source_month_stats(spark, month_root), month, "left").join(before, month, "left")
+    out = out.join(loaded, month, "left").na.fill(0, ["source_rows", "rows_before", "loaded_rows"])
+    off = F.abs(F.coalesce("source_total", F.lit(0.0)) - F.coalesce("loaded_total", F.lit(0.0)))
+    close = off <= tolerance * F.greatest(F.lit(1.0), F.abs("source_total"))
+    return out.select(
+        *month, "source_rows", "rows_before", "loaded_rows", "source_total", "loaded_total",
+        ((F.col("source_rows") == F.col("loaded_rows")) & close).alias("matches"),
+    )
+
+
 def reconcile_months(
     spark: SparkSession,
     month_root: str,

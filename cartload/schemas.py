@@ -83,6 +83,15 @@ YELLOW_TYPE_MAP = {
     **{c: "timestamp_ntz" for c in YELLOW_TIMESTAMPS},
 }
 
+# Types of a green trip file, by column name.
+GREEN_TYPE_MAP = {
+    **{c: "double" for c in GREEN_COLUMNS},
+    **{c: "bigint" for c in ["VendorID", "RatecodeID", "PULocationID", "DOLocationID"]},
+    **{c: "bigint" for c in ["passenger_count", "payment_type", "trip_type"]},
+    **{c: "timestamp_ntz" for c in ["lpep_pickup_datetime", "lpep_dropoff_datetime"]},
+    "store_and_fwd_flag": "string",
+}
+
 # The eight money columns of a yellow trip.
 MONEY_COLUMNS = [
     "fare_amount",

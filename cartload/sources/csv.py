@@ -22,8 +22,10 @@ NULL. Records spanning several lines (quoted newlines) are not supported.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote as unquote_uri
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,6 +79,16 @@ def list_files(spark: SparkSession, paths: str | Sequence[str], name_glob: str |
     return sorted(_text_reader(spark, name_glob).load(_as_list(paths)).inputFiles())
 
 
+def escape_glob(path: str) -> str:
+    """A path that a reader takes as it stands, though the name holds ``[ ] { } * ?``."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def literal_path(uri: str) -> str:
+    """The URI of a listed file as a path for a reader."""
+    return escape_glob(unquote_uri(uri))
+
+
 def _text_reader(spark: SparkSession, name_glob: str | None):
     """Text reader over every file below the given folders (or the files themselves)."""
     reader = spark.read.format("text").option("recursiveFileLookup", "true")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.session import save_table
+from cartload.sources.csv import escape_glob
 
 ENTRY_SCHEMA = "dir_path string, name string, is_dir boolean, size bigint, path string"
 
@@ -72,7 +73,7 @@ def read_contents(spark: SparkSession, entries: DataFrame) -> DataFrame:
     paths = [r["path"] for r in files.where((F.col("size") > 0) & ~_is_hidden("name")).select("path").collect()]
     parts = []
     if paths:
-        parts.append(spark.read.format("binaryFile").load(paths).select("path", "content"))
+        parts.append(spark.read.format("binaryFile").load([escape_glob(p) for p in paths]).select("path", "content"))
     hidden = files.where((F.col("size") > 0) & _is_hidden("name")).select("path")
     parts.append(hidden.mapInPandas(_read_hidden, "path string, content binary"))
     parts.append(files.where(F.col("size") == 0).select("path", F.lit(b"").cast("binary").alias("content")))

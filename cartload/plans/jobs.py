@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartload.schemas import YELLOW_TYPE_MAP
 from cartload.session import save_table
-from cartload.sinks.tables import DEFAULT_BATCH_SIZE, Target, load_table, read_table
+from cartload.sinks.tables import DEFAULT_BATCH_SIZE, Target, fit_to_table, load_table, read_table
 from cartload.sources.extension import read_by_extension
 from cartload.sources.months import month_files, scan_month, scan_months
 
@@ -62,7 +62,7 @@ def load_file(spark: SparkSession, data_path: str, target: Target, null_index: b
     """
     df = read_by_extension(spark, data_path)
     if null_index:
-        df = df.select(F.lit(None).cast("bigint").alias("index"), *df.columns)
+        df = df.select(F.lit(None).cast("bigint").alias("index"), "*")
     load_table(df, target)
     return read_table(spark, target)
 
@@ -96,7 +96,8 @@ def backfill_months(
     rows. Missing files and bad values fail the run before anything is
     committed, leaving every month as it was. ``index`` restarts at 0 in
     each month. Columns that the table lacks are added to it, and columns
-    that the files lack are NULL.
+    that the files lack are NULL. A value that does not fit the type which an
+    earlier month gave its column fails the run.
     """
     if target.is_jdbc:
         raise ValueError("backfill needs a partitioned catalog table")
@@ -104,21 +105,12 @@ def backfill_months(
     if not spark.catalog.tableExists(target.ident()):
         df.write.partitionBy("file_year", "file_month").saveAsTable(target.ident())
     else:
-        present = spark.table(target.ident()).schema
-        added = [f for f in df.schema if f.name not in present.names]
-        if added:
-            columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in added)
-            spark.sql(f"ALTER TABLE {target.ident()} ADD COLUMNS ({columns})")
-            present = spark.table(target.ident()).schema
-        columns = [
-            F.col(f"`{f.name}`").cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in present
-        ]
+        rows = fit_to_table(df, target.ident())
         key = "spark.sql.sources.partitionOverwriteMode"
         old = spark.conf.get(key)
         spark.conf.set(key, "dynamic")
         try:
-            df.select(*columns).write.insertInto(target.ident(), overwrite=True)
+            rows.write.insertInto(target.ident(), overwrite=True)
         finally:
             spark.conf.set(key, old)
     back = read_table(spark, target)

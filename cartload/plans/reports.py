@@ -14,6 +14,8 @@ limit runs before the shuffle, so the hot pickup zone is never gathered.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -609,18 +611,23 @@ def sample_trips_by_month(
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """NULLs and exact distinct values of every yellow trip column."""
+    """NULLs and exact distinct values of every yellow trip column.
+
+    Each column is scanned on its own and counted by value before the shuffle.
+    Distinct counts of all columns in one aggregate would copy every row once
+    for each column.
+    """
     t = yellow(spark, tables_dir)
-    cols = t.columns
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
-    wide = t.agg(*aggs)
-    stack = ", ".join(f"'{c}', n{i}, d{i}" for i, c in enumerate(cols))
-    return wide.select(
-        "n_rows", F.expr(f"stack({len(cols)}, {stack}) AS (column_name, n_null, n_distinct)")
-    ).select("column_name", "n_rows", "n_null", "n_distinct")
+
+    def profile(name: str) -> DataFrame:
+        values = t.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+            F.count("value").alias("n_distinct"),
+        ).select(F.lit(name).alias("column_name"), "n_rows", "n_null", "n_distinct")
+
+    return reduce(DataFrame.unionByName, [profile(name) for name in t.columns])
 
 
 def union_taxi_services(spark: SparkSession, tables_dir: str) -> DataFrame:

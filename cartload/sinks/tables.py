@@ -17,6 +17,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.functions.casts import convert_or_fail
+from cartload.functions.names import named, quoted
 from cartload.session import work_path
 
 DEFAULT_BATCH_SIZE = 100_000
@@ -164,6 +166,27 @@ def append_table(df: DataFrame, target: Target, batch_size: int = DEFAULT_BATCH_
         aligned.write.insertInto(target.ident())
 
 
+def fit_to_table(df: DataFrame, ident: str) -> DataFrame:
+    """The frame with the columns of a catalog table, in the table's order.
+
+    Columns that the table lacks are added to it, and columns that the frame
+    lacks are NULL. A value that the table's type cannot hold fails the write.
+    """
+    spark = df.sparkSession
+    types = dict(df.dtypes)
+    known = set(spark.table(ident).columns)
+    added = [f"{quoted(name)} {kind}" for name, kind in types.items() if name not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {ident} ADD COLUMNS ({', '.join(added)})")
+    columns = []
+    for name, kind in spark.table(ident).dtypes:
+        value = named(name) if name in types else F.lit(None).cast(kind)
+        if types.get(name, kind) != kind:
+            value = convert_or_fail(value.cast("string"), kind, name)
+        columns.append(value.alias(name))
+    return df.select(*columns)
+
+
 def load_table(df: DataFrame, target: Target, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
     """Replace the target with the frame's rows, leaving it intact on failure.
 

@@ -16,8 +16,14 @@ instead:
    every other line gets its 0-based position among the file's data rows
    without any global sort or single-task window.
 
+Reads that need no positions (``scan_csv_lines``) write nothing: Spark's CSV
+reader drops each file's header line, and the headers come from a pass over
+the first splits.
+
 Fields are split and unquoted inside the JVM; missing-value tokens become
-NULL. Records spanning several lines (quoted newlines) are not supported.
+NULL. A header name that occurs again in its header gets a number (``x``,
+``x.1``). Records spanning several lines (quoted newlines) are not supported
+here; a line with an unclosed quote fails the read.
 """
 
 from __future__ import annotations
@@ -25,6 +31,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import unquote as unquote_uri
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,8 +39,13 @@ from pyspark.sql import functions as F
 
 from cartload.functions.casts import convert_or_fail, try_convert, try_double
 from cartload.functions.csvtext import split_fields
+from cartload.functions.names import named
 from cartload.functions.nulls import NA_TOKENS, null_tokens_in_array
-from cartload.session import sized_broadcast, work_path
+from cartload.session import save_table, sized_broadcast
+
+
+# Between the columns of a file read as one column of whole lines; no text has it.
+_NO_SEPARATOR = "\x01\x02\x01\x03"
 
 
 @dataclass
@@ -46,6 +58,7 @@ class CsvLines:
     (raw text), ``_header`` (the file's header names), ``_raw`` (unquoted
     field texts) and ``_fields`` (the same with missing-value tokens NULL).
     ``files`` has one row per file: ``_file``, ``_header``, ``_n_data``.
+    Lines scanned without positions lack the two indexes and ``_n_data``.
     """
 
     rows: DataFrame
@@ -66,6 +79,17 @@ def field_by_name(fields: Column, header: Column, name: str) -> Column:
     return F.get(fields, (F.array_position(header, F.lit(name)) - 1).cast("int"))
 
 
+def header_fields(line: Column) -> Column:
+    """The names in a header line; a repeated name gets the number of its repetition."""
+    names = split_fields(line)
+
+    def numbered(name: Column, i: Column) -> Column:
+        before = F.size(F.filter(F.slice(names, F.lit(1), i), lambda other: other == name))
+        return F.when(before > 0, F.concat_ws(".", name, before)).otherwise(name)
+
+    return F.transform(names, numbered)
+
+
 def extra_fields(raw: Column, header: Column) -> Column:
     """True when the row has a non-empty field beyond the header's count."""
     n_extra = F.size(raw) - F.size(header)
@@ -156,7 +180,7 @@ def lines_from_tagged(spark: SparkSession, tagged: DataFrame, tokens=NA_TOKENS)
             sized_broadcast(splits.where("_first").select("_file", F.col("_rid0").alias("_rid"))),
             ["_file", "_rid"],
         )
-        .select("_file", split_fields(F.col("_line")).alias("_header"))
+        .select("_file", header_fields(F.col("_line")).alias("_header"))
     )
     per_file = splits.groupBy("_file").agg(F.sum("_data").alias("_n_data"))
     # One row per file; ordered by path, the running total is the number of
@@ -200,15 +224,46 @@ def read_csv_lines(
     reuse the same ids and a lost executor recomputes nothing from the
     source files.
     """
-    tagged = tag_lines(spark, paths, name_glob)
-    path = work_path(spark, "csv-lines")
-    tagged.write.parquet(path)
-    return lines_from_tagged(spark, spark.read.parquet(path), tokens)
+    return lines_from_tagged(spark, save_table(tag_lines(spark, paths, name_glob), "csv-lines"), tokens)
+
+
+def scan_csv_lines(
+    spark: SparkSession, paths: str | Sequence[str], name_glob: str | None = None, tokens=NA_TOKENS
+) -> CsvLines:
+    """Read headed CSV files into split data lines without positions, writing nothing."""
+    first = tag_lines(spark, paths, name_glob).where(F.col("_block") == 0)
+    files = first.groupBy("_file").agg(header_fields(F.min_by("_line", "_rid")).alias("_header")).cache()
+    whole_lines = spark.read.schema("_line string").option("recursiveFileLookup", "true")
+    if name_glob:
+        whole_lines = whole_lines.option("pathGlobFilter", name_glob)
+    lines = whole_lines.csv(_as_list(paths), sep=_NO_SEPARATOR, quote="", header=True, mode="FAILFAST")
+    rows = (
+        lines.select(F.col("_metadata.file_path").alias("_file"), "_line")
+        .join(sized_broadcast(files), "_file")
+        .withColumn("_raw", split_fields(F.col("_line")))
+        .withColumn("_fields", null_tokens_in_array(F.col("_raw"), tokens))
+    )
+    return CsvLines(rows=rows, files=files)
+
+
+def read_first_lines(spark: SparkSession, files: Sequence[str], n: int) -> CsvLines:
+    """The first n data lines of gzip files taken in the given order.
+
+    A gzip file is one split, so reading stops after the lines that are
+    needed, and files after them are not opened.
+    """
+    parts, missing = [], n
+    for file in files:
+        part = save_table(tag_lines(spark, file).limit(missing + 1), "csv-first-lines")
+        parts.append(part)
+        missing -= max(0, part.count() - 1)
+        if missing <= 0:
+            break
+    return lines_from_tagged(spark, reduce(DataFrame.unionByName, parts))
 
 
-def first_lines(lines: CsvLines, n: int) -> CsvLines:
-    """Only the first n data lines of the scan, files in path order."""
-    return CsvLines(rows=lines.rows.orderBy("_scan_index").limit(n), files=lines.files)
+def _fail_file(what: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{what} in "), F.col("_file"))).cast("boolean")
 
 
 def type_rows(
@@ -223,19 +278,18 @@ def type_rows(
     names as STRING (callers infer them with ``infer_types``). Columns in
     ``keep`` (such as ``_file_index``) are passed through first. A
     non-NULL value that does not convert, or (with ``fail_on_extra``) a row
-    with a non-empty field beyond its header, fails the job.
+    with a non-empty field beyond its header or an unclosed quote, fails the
+    job.
     """
     names = header_names(lines)
     rows = lines.rows
     if fail_on_extra:
         # A filter is never pruned away, unlike an unused projected column.
+        n_quotes = F.length("_line") - F.length(F.replace(F.col("_line"), F.lit('"'), F.lit("")))
         rows = rows.where(
-            F.when(
-                extra_fields(F.col("_raw"), F.col("_header")),
-                F.raise_error(
-                    F.concat(F.lit("row with more fields than its header in "), F.col("_file"))
-                ).cast("boolean"),
-            ).otherwise(F.lit(True))
+            F.when(n_quotes % 2 == 1, _fail_file("line with an unclosed quote"))
+            .when(extra_fields(F.col("_raw"), F.col("_header")), _fail_file("row with more fields than its header"))
+            .otherwise(F.lit(True))
         )
     out = [F.col(k) for k in keep]
     for c in names:
@@ -290,7 +344,7 @@ def infer_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """Infer one type per string column with a single aggregate pass."""
     if not columns:
         return {}
-    aggs = [a for c in columns for a in inference_aggs(F.col(c), c)]
+    aggs = [a for c in columns for a in inference_aggs(named(c), c)]
     row = df.agg(*aggs).first()
     out = {}
     for c in columns:
@@ -311,7 +365,7 @@ def infer_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 def apply_inferred(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert string columns to their inferred types (values are known to convert)."""
     return df.withColumns(
-        {c: try_convert(F.col(c), t.lower()) for c, t in types.items() if t != "STRING"}
+        {c: try_convert(named(c), t.lower()) for c, t in types.items() if t != "STRING"}
     )
 
 
@@ -329,7 +383,8 @@ def read_csv_typed(
     same values; map entries absent from every header are ignored, and
     unlisted columns are inferred (integer, float, boolean, else text).
     """
-    typed = type_rows(read_csv_lines(spark, paths, name_glob), type_map, keep=keep)
+    read = read_csv_lines if {"_file_index", "_scan_index"} & set(keep) else scan_csv_lines
+    typed = type_rows(read(spark, paths, name_glob), type_map, keep=keep)
     return infer_unlisted_columns(typed, type_map, keep) if infer_unlisted else typed
 
 

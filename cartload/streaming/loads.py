@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cartload.operators.validate import judge_lines
 from cartload.schemas import YELLOW_COLUMNS, YELLOW_TYPE_MAP
-from cartload.sinks.tables import Target, read_table
-from cartload.sources.csv import lines_from_tagged, physical_lines, tag_text, type_rows
+from cartload.sinks.tables import Target, fit_to_table, read_table
+from cartload.sources.csv import infer_unlisted_columns, lines_from_tagged, physical_lines, tag_text, type_rows
 from cartload.sources.files import decode_utf8, list_entries, read_contents
 from cartload.streaming.batches import earlier_batches, run_to_end, write_batch
 
@@ -57,24 +57,29 @@ def load_incremental(
     Batch 0 resets the target (any earlier content and schema are dropped);
     every batch then overwrites its own ``batch_id`` partition, so a
     replayed batch adds nothing. ``index`` is each row's 0-based position in
-    its own file. Rows per file and batch go to the ``audit`` folder.
+    its own file. Columns outside the type map are inferred when they first
+    appear and keep that type; later files may lack columns or bring new ones.
+    Rows per file and batch go to the ``audit`` folder.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         tagged = _materialise(tag_text(df), f"{scratch}/batch_id={batch_id}")
         lines = lines_from_tagged(s, tagged)
-        typed = type_rows(lines, type_map, keep=["_file", "_file_index"])
-        rows = typed.select(F.col("_file_index").alias("index"), *[c for c in typed.columns if not c.startswith("_")])
+        types = dict(type_map)
+        if batch_id > 0:
+            types = {c: t for c, t in s.table(target.ident()).dtypes if c not in ("index", "batch_id")} | types
+        rows = infer_unlisted_columns(type_rows(lines, types, keep=["_file_index"]), types, ["_file_index"])
+        rows = rows.withColumnRenamed("_file_index", "index")
         if batch_id == 0:
             # The very first batch resets the target: earlier rows and schema are dropped.
             empty = rows.withColumn("batch_id", F.lit(0).cast("bigint")).limit(0)
             s.sql(f"DROP TABLE IF EXISTS {target.ident()}")
             empty.write.partitionBy("batch_id").saveAsTable(target.ident())
+        rows = fit_to_table(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), target.ident())
         view = f"_incoming_{batch_id}"
-        rows.createOrReplaceTempView(view)
-        cols = ", ".join(f"`{c}`" for c in s.table(target.ident()).columns if c != "batch_id")
-        s.sql(f"INSERT OVERWRITE TABLE {target.ident()} PARTITION (batch_id={int(batch_id)}) SELECT {cols} FROM {view}")
+        rows.drop("batch_id").createOrReplaceTempView(view)
+        s.sql(f"INSERT OVERWRITE TABLE {target.ident()} PARTITION (batch_id={int(batch_id)}) SELECT * FROM {view}")
         s.catalog.dropTempView(view)
         counts = lines.files.select(F.col("_file").alias("file"), F.col("_n_data").alias("n_rows"))
         write_batch(counts, audit, batch_id)

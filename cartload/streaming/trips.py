@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartload.operators.dedupe import first_copies
 from cartload.schemas import YELLOW_COLUMNS
-from cartload.streaming.batches import earlier_batches, read_batches, run_to_end, write_batch
+from cartload.streaming.batches import read_batches, run_to_end, write_batch
+
+MAX_FILES = 256  # files that one micro-batch takes in
 
 YELLOW_SCHEMA = (
     "source_file string, file_row bigint, VendorID bigint, tpep_pickup_datetime timestamp_ntz, "
@@ -23,8 +24,8 @@ YELLOW_SCHEMA = (
 )
 
 
-def trip_stream(spark: SparkSession, folder: str, schema: str = YELLOW_SCHEMA, max_files: int = 1) -> DataFrame:
-    """Trip records of Parquet files arriving anywhere below ``folder``, oldest first."""
+def trip_stream(spark: SparkSession, folder: str, schema: str = YELLOW_SCHEMA, max_files: int = MAX_FILES) -> DataFrame:
+    """Trip records of Parquet files arriving anywhere below ``folder``, oldest first, so many files at once."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
@@ -33,9 +34,10 @@ def trip_stream(spark: SparkSession, folder: str, schema: str = YELLOW_SCHEMA, m
     )
 
 
-def _start(stream: DataFrame, checkpoint: str, fn):
+def _start(stream: DataFrame, checkpoint: str, fn, mode: str = "append"):
     return lambda: (
-        stream.writeStream.foreachBatch(fn)
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(fn)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -45,7 +47,9 @@ def _start(stream: DataFrame, checkpoint: str, fn):
 # --------------------------------------------------------------- windows
 
 
-def window_counts(spark: SparkSession, source: str, out: str, checkpoint: str, minutes: int = 15) -> None:
+def window_counts(
+    spark: SparkSession, source: str, out: str, checkpoint: str, minutes: int = 15, max_files: int = MAX_FILES
+) -> None:
     """Count pickups and revenue per zone in fixed windows of pickup time.
 
     Each micro-batch is pre-aggregated and written as its own partition; no
@@ -58,7 +62,7 @@ def window_counts(spark: SparkSession, source: str, out: str, checkpoint: str, m
         )
         write_batch(part, out, batch_id)
 
-    run_to_end(_start(trip_stream(spark, source), checkpoint, batch))
+    run_to_end(_start(trip_stream(spark, source, max_files=max_files), checkpoint, batch))
 
 
 def window_counts_table(spark: SparkSession, out: str) -> DataFrame:
@@ -72,22 +76,33 @@ def window_counts_table(spark: SparkSession, out: str) -> DataFrame:
 # --------------------------------------------------------------- dedupe
 
 
-def dedupe_stream(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+def dedupe_stream(
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int = MAX_FILES
+) -> None:
     """Append the first record of each group of repeated records, once.
 
     Records repeat when the 18 trip columns are equal (NULL equal to NULL,
-    -0.0 equal to 0.0). Per batch, the earliest record of each group is kept
-    and groups already written by earlier batches are dropped.
+    -0.0 equal to 0.0). Spark's state store keeps, for every group, when it
+    was first and last seen; within a micro-batch, the smallest file and row
+    come first. A group whose two times are equal is new in this batch. The
+    time of a batch is part of its checkpoint, so a replay decides alike, and
+    the work of a batch does not grow with what earlier ones wrote.
     """
+    groups = (
+        trip_stream(spark, source, max_files=max_files)
+        .withColumn("seen", F.current_timestamp())
+        .groupBy(*YELLOW_COLUMNS)
+        .agg(
+            F.min(F.struct("seen", "source_file", "file_row")).alias("first"),
+            F.max("seen").alias("last_seen"),
+        )
+    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        firsts = first_copies(df, YELLOW_COLUMNS).drop("n_copies")
-        seen = earlier_batches(df.sparkSession, out, batch_id, YELLOW_SCHEMA)
-        cond = [firsts[c].eqNullSafe(seen[c]) for c in YELLOW_COLUMNS]
-        fresh = firsts.join(seen, cond, "left_anti")
-        write_batch(fresh, out, batch_id)
+        fresh = df.where(F.col("first.seen") == F.col("last_seen"))
+        write_batch(fresh.select("first.source_file", "first.file_row", *YELLOW_COLUMNS), out, batch_id)
 
-    run_to_end(_start(trip_stream(spark, source), checkpoint, batch))
+    run_to_end(_start(groups, checkpoint, batch, "update"))
 
 
 # --------------------------------------------------------------- running totals
@@ -119,13 +134,7 @@ def running_zone_revenue(
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(df, out, batch_id)
 
-    run_to_end(
-        lambda: totals.writeStream.outputMode("update")
-        .foreachBatch(batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    run_to_end(_start(totals, checkpoint, batch, "update"))
 
 
 def running_zone_revenue_table(spark: SparkSession, out: str) -> DataFrame:

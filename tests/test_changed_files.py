@@ -11,6 +11,8 @@ from cartload.operators.graph import connected_components, pagerank
 from cartload.plans import jobs
 from cartload.sinks.tables import Target, read_table
 from cartload.sources.months import month_file_name, scan_month
+from cartload.streaming.loads import incremental_table, load_incremental
+from cartload.streaming.trips import YELLOW_SCHEMA, dedupe_stream
 
 
 def write_month(root: str, month: int, lines: list[str]) -> None:
@@ -59,3 +61,56 @@ def test_graph_iterations_settle_or_fail(spark):
     assert {r["component"] for r in connected_components(chain).collect()} == {0}
     with pytest.raises(RuntimeError):
         pagerank(chain, damping=0.99, max_iter=2)
+
+
+def test_header_names_with_dots_and_repetitions(spark, work_dir):
+    path = f"{work_dir}/headers/odd.csv"
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w") as out:
+        out.write("a.b,x,x,`q`\n1,2,3.5,w\n4,5,6,\n")
+    found = jobs.load_file(spark, path, Target("odd_headers"))
+    assert found.dtypes == [("a.b", "bigint"), ("x", "bigint"), ("x.1", "double"), ("`q`", "string")]
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2, 3.5, "w"), (4, 5, 6.0, None)]
+
+
+def test_unclosed_quote_fails_the_read(spark, work_dir):
+    root = f"{work_dir}/unclosed"
+    write_month(root, 1, ["VendorID,note", '1,"two', 'lines"'])
+    with pytest.raises(Exception, match="unclosed quote"):
+        scan_month(spark, root, 2024, 1).collect()
+
+
+def test_value_that_no_longer_fits_its_column_fails_the_backfill(spark, work_dir):
+    root = f"{work_dir}/misfit"
+    write_month(root, 1, ["VendorID,level", "1,3"])
+    write_month(root, 2, ["VendorID,level", "1,3.5"])
+    target = Target("misfit_months")
+    jobs.backfill_months(spark, root, [(2024, 1)], target)
+    with pytest.raises(Exception, match="cannot convert '3.5'"):
+        jobs.backfill_months(spark, root, [(2024, 2)], target)
+    assert [r["level"] for r in read_table(spark, target).collect()] == [3]
+
+
+def test_stream_takes_files_with_other_columns(spark, work_dir):
+    root, target = f"{work_dir}/arriving", Target("arriving_months")
+    folders = [f"{work_dir}/arriving-{kind}" for kind in ("checkpoint", "audit", "scratch")]
+    files = (["VendorID,fare_amount", "1,2.5"], ["fare_amount,airport_fee,VendorID", "3,1.25,2"], ["VendorID,note", "6,x"])
+    for month, lines in enumerate(files, 1):
+        write_month(root, month, lines)
+        load_incremental(spark, root, target, *folders)
+    found = incremental_table(spark, target).orderBy("VendorID").select("VendorID", "fare_amount", "airport_fee", "note")
+    assert [tuple(r) for r in found.collect()] == [(1, 2.5, None, None), (2, 3.0, 1.25, None), (6, None, None, "x")]
+    assert spark.read.parquet(folders[1]).groupBy("batch_id").sum("n_rows").count() == 3
+
+
+def test_stream_keeps_the_first_of_repeated_records(spark, work_dir):
+    """Repetitions inside a batch and across restarts, with nulls and a negative zero."""
+    source, out, checkpoint = (f"{work_dir}/repeats-{kind}" for kind in ("in", "out", "checkpoint"))
+    empty = spark.createDataFrame([], YELLOW_SCHEMA)
+    waves = [[("a", 1, 0.0), ("a", 0, -0.0), ("a", 2, 1.0)], [("b", 0, 0.0), ("b", 1, 2.0), ("b", 2, None)], [("c", 0, None)]]
+    for wave in waves:
+        rows = spark.createDataFrame(wave, "source_file string, file_row bigint, fare_amount double")
+        empty.unionByName(rows, allowMissingColumns=True).write.mode("append").parquet(source)
+        dedupe_stream(spark, source, out, checkpoint)
+    kept = {(r["source_file"], r["file_row"]) for r in spark.read.parquet(out).collect()}
+    assert kept == {("a", 0), ("a", 2), ("b", 1), ("b", 2)}

@@ -66,7 +66,7 @@ def ngram_bins(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Languages and, for each bin, its weight for each language (frequencies and temperature included)."""
+    """Languages and, for each of them, the weight of every bin (frequencies and temperature included)."""
 
     languages: list[str]
     weights: np.ndarray
@@ -75,7 +75,8 @@ class LanguageModel:
         bins = ngram_bins(text or "")
         if not len(bins) or not self.languages:
             return UNKNOWN, 0.0
-        chances = _softmax(self.weights[bins].mean(axis=0, dtype=np.float64))
+        bins = bins.astype(np.intp)
+        chances = _softmax(np.array([own.take(bins, mode="clip").mean() for own in self.weights], np.float64))
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
@@ -128,9 +129,12 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[np.ndarra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(BINS, np.int64), 0
+        present = np.zeros(BINS, bool)
         for batch in batches:
             for value in batch.column(text):
-                total[np.unique(ngram_bins(value.as_py() or ""))] += 1
+                present[:] = False
+                present[ngram_bins(value.as_py() or "")] = True
+                total += present
             n += batch.num_rows
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays(
@@ -154,7 +158,7 @@ def train(
     labelled = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(text, language)
     sizes = {r[0]: r[1] for r in labelled.groupBy(language).count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((BINS, 0), np.float32))
+        return LanguageModel([], np.zeros((0, BINS), np.float32))
     languages = sorted(sizes)
     frequencies, n = document_frequencies(labelled, text)
     idf = np.log((1 + n) / (1 + frequencies)) + 1
@@ -169,7 +173,7 @@ def train(
     weights = fit_weights([rows[i] for i in learn], [classes[i] for i in learn], len(languages))
     scores = np.array([values @ weights[bins] for bins, values in (rows[i] for i in held)]).reshape(-1, len(languages))
     temperature = fit_temperature(scores, np.array([classes[i] for i in held])) if len(scores) else 1.0
-    return LanguageModel(languages, (_SCALE / temperature * idf[:, None] * weights).astype(np.float32))
+    return LanguageModel(languages, (_SCALE / temperature * idf * weights.T).astype(np.float32, order="C"))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -392,15 +392,18 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Rows without shingles are kept. Of repeated rows, equal in id and text, one stays.
     """
     found = save_table(near_duplicates(docs, words, percent).where("component IS NOT NULL"), "near-found")
-    row = F.struct("doc_id", "text_hash")
-    first = found.groupBy("component").agg(F.min(row).alias("first"))
-    marked = found.join(first, "component").select("doc_id", "text_hash", row.eqNullSafe(F.col("first")).alias("kept"))
-    unique = without_rows(docs, marked.where("NOT kept"))
-    again = save_table(marked.where("kept").groupBy("doc_id", "text_hash").count().where("count > 1"), "near-repeated")
+    # Only rows with the smallest id can stay, so a large group is never gathered by its number.
+    smallest = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    heads = save_table(found.where(smallest).groupBy("component", "doc_id", "text_hash").count(), "near-heads")
+    heads = heads.join(heads.groupBy("component").agg(F.min("text_hash").alias("first")), "component")
+    others = found.where(~smallest).select("doc_id", "text_hash")
+    dropped = save_table(others.union(heads.where("text_hash != first").select("doc_id", "text_hash")), "near-dropped")
+    unique = without_rows(docs, dropped)
+    again = save_table(heads.where("text_hash = first AND count > 1").select("doc_id", "text_hash"), "near-repeated")
     if again.isEmpty():
         return unique
     repeated = docs.join(again.select("text_hash").distinct(), F.xxhash64("text") == F.col("text_hash"), "left_semi")
-    repeated = without_rows(repeated, marked.where("NOT kept"))
+    repeated = without_rows(repeated, dropped)
     return without_rows(unique, again).unionByName(
         repeated.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
     )

@@ -4,7 +4,15 @@ import numpy as np
 import pytest
 
 from cartload.llm.components import connected_components
-from cartload.llm.near_duplicates import HASHES, least_matches, near_duplicate_report, near_duplicates, shared_counts, signature
+from cartload.llm.near_duplicates import (
+    HASHES,
+    keep_one_of_each,
+    least_matches,
+    near_duplicate_report,
+    near_duplicates,
+    shared_counts,
+    signature,
+)
 from tests.llm.plain import components, shingle_set
 
 
@@ -79,3 +87,13 @@ def test_components_of_paths_stars_and_loops(spark):
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     expected = {n: min(part) for part in (order[:200], order[200:300], order[300:301]) for n in part}
     assert {r["node"]: r["component"] for r in found} == expected and len(found) == len(expected)
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows, repeated and missing ids, near copies under one id, and rows without words."""
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(2, one), (1, one), (1, one), (None, one), (5, two), (5, two + " more"), (None, three), (None, three)]
+    rows += [(3, None), (3, None), (4, "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    found = sorted((str(r["doc_id"]), (r["text"] or "")[:2]) for r in kept)
+    assert found == [("1", "a0"), ("3", ""), ("3", ""), ("4", ""), ("5", "b0"), ("None", "c0")]

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartload.functions.nulls import NA_TOKENS, null_tokens_in_array
-
 # A comma followed by an even number of double quotes up to the end of the
 # line lies outside any quoted field.
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -40,8 +38,3 @@ def unquote(field: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Split a CSV line into unquoted field texts (an array of strings)."""
     return F.transform(split_raw(line), unquote)
-
-
-def split_fields_na(line: Column, tokens=NA_TOKENS) -> Column:
-    """Split a CSV line and turn missing-value tokens into NULL."""
-    return null_tokens_in_array(split_fields(line), tokens)

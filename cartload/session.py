@@ -48,12 +48,6 @@ def save_table(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a frame to the reliable checkpoint folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def estimated_row_bytes(schema: T.StructType) -> int:
     """A generous per-row size estimate from a schema (strings 64 bytes, arrays 16 elements)."""
 

@@ -5,7 +5,9 @@ share of its text inside links. Its container gets them in full, elements
 further up get less. The best container wins; with it come the article it
 stands in, or else those siblings that also hold running text. Elements that
 say what they are (menus, adverts, notices, forms, comments, ...) are left out
-before scoring, and so are lists that consist of links.
+before scoring. A class, an id or a form tag does not count if an article or
+most of the running text is inside, as layout wrappers carry such names too.
+Lists that consist of links are left out, too.
 
 Defined results: null, empty and text-free pages give an empty text. Unclosed,
 crossed and unknown tags are accepted. All other columns are kept.
@@ -26,7 +28,7 @@ from cartload.llm.rows import in_small_batches
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT = frozenset(
-    "head script style noscript template iframe object svg math canvas audio video map form button select textarea "
+    "head script style noscript template iframe object svg math canvas audio video map button select textarea "
     "input label fieldset nav footer aside dialog menu title".split()
 )
 _BLOCK = frozenset(
@@ -45,15 +47,20 @@ _CLOSES = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 _P_HOLDERS = {"td", "th", "table", "button", "object", "caption"}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ARTICLES = frozenset(("article", "main"))
+_LONG = 1000  # characters that no advert or notice has
+# Names such as has-sidebar or comments-open tell of the page's layout or state.
+_BEFORE, _AFTER = r"(?<![^\s_-])(?<!has[_-])(?<!no[_-])(?<!with[_-])(?<!without[_-])", r"(?![^\s_-])(?![_-](open|closed)\b)"
 _BOILERPLATE = re.compile(
-    r"(^|[\s_-])(ads?|adverts?|advertisement|adsense|adbox|sponsor(ed)?|promo(tion)?s?|banner|menu|nav|navbar|navigation|"
+    _BEFORE + r"(ads?|adverts?|advertisement|adsense|adbox|sponsor(ed)?|promo(tion)?s?|banner|menu|nav|navbar|navigation|"
     r"breadcrumbs?|side-?bar|footer|site-?header|page-?header|masthead|top-?bar|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
-    r"newsletter|subscribe|subscription|signup|login|share|sharing|social|related|recommend(ed|ations)?|widget|comments?|"
-    r"comment-?list|respond|replies|disqus|pagination|pager|toolbar|skip-?link|copyright|search)($|[\s_-])",
+    r"newsletter|subscribe|subscription|signup|login|share|sharing|social|related|recommend(ed|ations)?|widget|"
+    r"respond|pagination|pager|toolbar|skip-?link|copyright|search)" + _AFTER,
     re.IGNORECASE,
 )
-_COMMENTS = re.compile(r"(^|[\s_-])(comments?|replies|reply|disqus)($|[\s_-])", re.IGNORECASE)
-_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar".split())
+_COMMENTS = re.compile(_BEFORE + r"(comment-?list|comments?|replies|reply|disqus)" + _AFTER, re.IGNORECASE)
+_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 
 
 class _Page(HTMLParser):
@@ -62,6 +69,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped = ["#"], [0], [False]
+        self.named: dict[int, set[str]] = {}  # node: words in its names that boilerplate has
         self.pieces: list[tuple[int, int, str]] = []  # node, block, text
         self.open, self.block = [0], 0
 
@@ -88,27 +96,38 @@ class _Page(HTMLParser):
         parent = self.open[-1]
         self.parents.append(parent)
         self.tags.append(tag)
-        self.dropped.append(self.dropped[parent] or self._silent(tag, dict(attrs)))
+        values = dict(attrs)
+        self.dropped.append(self.dropped[parent] or self._silent(tag, values))
+        if not self.dropped[-1] and (words := self._words(tag, values)):
+            self.named[len(self.tags) - 1] = words
         if tag not in _VOID:
             self.open.append(len(self.tags) - 1)
 
     def _silent(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        if tag in ("html", "body"):
+        if tag in ("html", "body") or tag in _ARTICLES:
             return False
-        if tag in ("article", "main"):
-            return bool(_COMMENTS.search(names))
         if tag == "header":
-            return not any(self.tags[i] in ("article", "main") for i in self.open)
+            return not any(self.tags[i] in _ARTICLES for i in self.open)
         return (
             tag in _SILENT
             or "hidden" in attrs
             or attrs.get("aria-hidden") == "true"
             or (attrs.get("role") or "").lower() in _ROLES
             or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
-            or bool(_BOILERPLATE.search(names))
         )
 
+    def _words(self, tag: str, attrs: dict[str, str | None]) -> set[str]:
+        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+        if tag in ("html", "body", "header"):
+            return set()
+        found = {m[0].lower() for m in _COMMENTS.finditer(names)}
+        words = {"comments"} if found - (set() if tag in _ARTICLES else {"reply"}) else set()
+        if tag not in _ARTICLES:
+            words |= {m[0].lower() for m in _BOILERPLATE.finditer(names)}
+            if tag == "form" or (attrs.get("role") or "").lower() == "form":
+                words.add("form")
+        return words
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
@@ -130,6 +149,57 @@ class _Page(HTMLParser):
         return end + 1 if end >= 0 else -1
 
 
+def _left_out(page: _Page) -> tuple[list[bool], list[bool]]:
+    """Which elements to leave out for their names, and which stand in blocks that share a name with most of the text."""
+    tags, parents, named = page.tags, page.parents, page.named
+    n = len(tags)
+    if not named:
+        return [False] * n, [False] * n
+    quiet = [False] * n  # headings and links are no running text
+    for i in range(1, n):
+        quiet[i] = quiet[parents[i]] or tags[i] == "a" or tags[i] in _HEADINGS
+
+    def inside(nodes: set[int]) -> list[bool]:
+        out = [0 in nodes] * n
+        for i in range(1, n):
+            out[i] = out[parents[i]] or i in nodes
+        return out
+
+    def running(out: list[bool]) -> list[int]:
+        sums = [0] * n
+        for node, _, text in page.pieces:
+            if not quiet[node] and not out[node]:
+                sums[node] += len(text.strip())
+        for i in range(n - 1, 0, -1):
+            sums[parents[i]] += sums[i]
+        return sums
+
+    # Comments can be longer than the article. They only stay if there is nothing else.
+    comments = {i for i, words in named.items() if "comments" in words}
+    text = running(inside(comments))
+    if not text[0]:
+        comments, text = set(), running([False] * n)
+    articles = {i for i in range(1, n) if tags[i] in _ARTICLES and text[i]}
+    last, holds = list(range(n)), [False] * n  # an element's last descendant; whether an article is inside
+    for i in range(n - 1, 0, -1):
+        last[parents[i]] = max(last[parents[i]], last[i])
+        holds[parents[i]] = holds[parents[i]] or holds[i] or i in articles
+    in_article = inside(articles)
+    # Most of the text means most of the longest article's, unless that is a mere teaser beside a long text.
+    scope = max(articles, key=lambda i: (text[i], -i), default=0)
+    scope = 0 if text[0] > _LONG and 20 * text[scope] < text[0] else scope
+    near = {i for i in named if scope <= i <= last[scope]}
+    stay = {i for i in named if holds[i] and not in_article[i]} | {i for i in near if 2 * text[i] > text[scope]}
+    common = set()  # words that say nothing here, as most of the text stands in such elements
+    for word in set().union(*named.values()):
+        own = sorted(i for i in near - comments if word in named[i])
+        innermost = [i for i, following in zip(own, [*own[1:], n]) if following > last[i]]
+        if len(innermost) > 1 and 2 * sum(text[i] for i in innermost) > text[scope]:
+            common.add(word)
+    blocks = {i for i in near if named[i] <= common}
+    return inside(comments | (set(named) - stay - blocks)), inside(blocks)
+
+
 def main_text(html: str) -> str:
     """The main text of one page, a line for each block."""
     page = _Page()
@@ -141,8 +211,11 @@ def main_text(html: str) -> str:
     for i in range(1, n):
         linked[i] = tags[i] == "a" or linked[parents[i]]
 
+    left_out, shared_name = _left_out(page)
     blocks: dict[int, list] = {}  # block: node, text pieces, characters in links
     for node, number, text in page.pieces:
+        if left_out[node]:
+            continue
         block = blocks.setdefault(number, [node, [], 0])
         block[1].append(text)
         if linked[node]:
@@ -181,20 +254,28 @@ def main_text(html: str) -> str:
                 break
             node, share = parents[node], 1 / (2 * level)
     best = max(range(n), key=lambda i: (scores[i], -i))
-    chosen = _with_siblings(best, tags, parents, scores, chars, link_chars)
+    chosen = _with_siblings(best, shared_name, tags, parents, scores, chars, link_chars)
     kept = [False] * n
     for i in range(n):
         kept[i] = i in chosen or (i > 0 and kept[parents[i]])
     return "\n".join(text for node, text, _ in paragraphs if kept[node])
 
 
-def _with_siblings(best: int, tags: list, parents: list, scores: list, chars: list, link_chars: list) -> set[int]:
-    """The best container's article, or else the container and those siblings that hold running text."""
+def _with_siblings(
+    best: int, shared_name: list, tags: list, parents: list, scores: list, chars: list, link_chars: list
+) -> set[int]:
+    """The best container's article, or else the container and those siblings that hold running text.
+
+    If the container is one of many blocks of a name, the element around them that holds most of the text replaces it.
+    """
     node = best
     while node:
-        if tags[node] in ("article", "main"):
+        if tags[node] in _ARTICLES:
             return {node}
         node = parents[node]
+    if shared_name[best]:
+        while best and (shared_name[best] or 4 * (chars[best] - link_chars[best]) < 3 * (chars[0] - link_chars[0])):
+            best = parents[best]
     if tags[best] in ("#", "html", "body"):
         return {best}
     return {best} | {

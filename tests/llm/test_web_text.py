@@ -21,6 +21,32 @@ def test_article_is_found(page):
     assert main_text(page) == TEXT
 
 
+ASIDE = "<div class=sidebar><p>Other, things</p></div>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class='site-content has-sidebar'><div class='content-area no-sidebar'><main>{BODY}</main></div>{ASIDE}</div>",
+    f"<div class='sidebar-right'><article>{BODY}</article></div>{ASIDE}",
+    f"<div class='sidebar-layout'><div>{BODY}</div>{ASIDE}</div>",
+    f"<main><div class='banner-top sidebar-layout'><div>{BODY}</div>{ASIDE}</div></main>",
+    f"<form id=form1 role=form action=x><input type=hidden><div id=search><p>Find, it</p></div><div>{BODY}</div></form>",
+    f"<article class='post has-comments comments-open'>{BODY}</article><div id=comments><p>{'So good, so long. ' * 50}</p></div>",
+    f"<div class=comments-wrapper><article>{BODY}</article></div>",
+    "<div class=page>" + "".join(
+        f"<div class='elementor-widget'><div class='elementor-widget-container'>{part}</div></div>"
+        for part in BODY.replace("><", ">\0<").split("\0")
+    ) + f"<div class='elementor-widget elementor-widget-nav-menu'>{MENU}</div></div>",
+])
+def test_layout_names_do_not_hide_the_article(page):
+    assert main_text(f"<body>{page}</body>") == TEXT
+
+
+def test_text_beside_articles():
+    assert main_text("<div class=ad><p>Buy, buy, buy, and buy more.</p></div><article><p>So short.</p></article>") == "So short."
+    long = "A sentence, of some words. " * 60
+    assert main_text(f"<div class=widget><p>{long}</p></div><div><article><p>So short.</p></article></div>") == long.strip()
+
+
 def test_unclosed_and_nested_blocks():
     assert main_text("<article><p><b>A title, bold<br><p>one<p>two<ul><li>x<li>y</ul>tail</article>") == "A title, bold\none\ntwo\nx\ny\ntail"
     assert main_text("a &lt;b&gt; <br> c &#233;") == "a <b> c é"

@@ -7,7 +7,7 @@ stands in, or else those siblings that also hold running text. Elements that
 say what they are (menus, adverts, notices, forms, comments, ...) are left out
 before scoring. A class, an id or a form tag does not count if an article or
 most of the running text is inside, as layout wrappers carry such names too.
-Lists that consist of links are left out, too.
+Lists that consist of links are left out unless they stand in the article.
 
 Defined results: null, empty and text-free pages give an empty text. Unclosed,
 crossed and unknown tags are accepted. All other columns are kept.
@@ -49,6 +49,7 @@ _CLOSES = {
 _P_HOLDERS = {"td", "th", "table", "button", "object", "caption"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ARTICLES = frozenset(("article", "main"))
+_WHOLE = frozenset(("#", "html", "body"))
 _LONG = 1000  # characters that no advert or notice has
 # Names such as has-sidebar or comments-open tell of the page's layout or state.
 _BEFORE, _AFTER = r"(?<![^\s_-])(?<!has[_-])(?<!no[_-])(?<!with[_-])(?<!without[_-])", r"(?![^\s_-])(?![_-](open|closed)\b)"
@@ -236,15 +237,16 @@ def main_text(html: str) -> str:
     for i in range(n - 1, 0, -1):
         for sums in (chars, link_chars, lines):
             sums[parents[i]] += sums[i]
-    # Lists of nothing but links are menus.
+    # Lists of nothing but links are menus, outside the article.
     menu = [False] * n
     for i in range(1, n):
         listed = tags[i] in ("ul", "ol", "div", "table") and lines[i] >= 3 and link_chars[i] > 0.9 * chars[i]
         menu[i] = menu[parents[i]] or listed
-    paragraphs = [p for p in paragraphs if not menu[p[0]]]
 
     scores = [0.0] * n
     for node, text, in_links in paragraphs:
+        if menu[node]:
+            continue
         points = (1 + text.count(",") + len(text) / 100) * (1 - in_links / len(text))
         node = parents[node] if tags[node] in _PARAGRAPH else node
         share = 1.0
@@ -258,6 +260,15 @@ def main_text(html: str) -> str:
     kept = [False] * n
     for i in range(n):
         kept[i] = i in chosen or (i > 0 and kept[parents[i]])
+    if any(tags[i] in _WHOLE for i in chosen):
+        # The article is the page itself. Its lists are those that follow running text in the same element.
+        told = {parents[node] for node, text, in_links in paragraphs if not menu[node] and 2 * in_links < len(text)}
+        first = min((node for node, _, _ in paragraphs if not menu[node] and tags[node] not in _HEADINGS), default=n)
+        for i in range(1, n):
+            if menu[i] and not menu[parents[i]]:
+                kept[i] = i > first and tags[i] != "div" and parents[i] in told
+            elif menu[i]:
+                kept[i] = kept[parents[i]]
     return "\n".join(text for node, text, _ in paragraphs if kept[node])
 
 
@@ -276,7 +287,7 @@ def _with_siblings(
     if shared_name[best]:
         while best and (shared_name[best] or 4 * (chars[best] - link_chars[best]) < 3 * (chars[0] - link_chars[0])):
             best = parents[best]
-    if tags[best] in ("#", "html", "body"):
+    if tags[best] in _WHOLE:
         return {best}
     return {best} | {
         i

@@ -47,6 +47,16 @@ def test_text_beside_articles():
     assert main_text(f"<div class=widget><p>{long}</p></div><div><article><p>So short.</p></article></div>") == long.strip()
 
 
+@pytest.mark.parametrize("page", [
+    "<nav>{menu}</nav><article>{body}{links}</article>",
+    "<div>{menu}</div><div>{body}{links}</div><div>{menu}</div>",
+    "{menu}{body}{links}<div>{menu}</div>",
+])
+def test_lists_of_links_in_the_article_stay(page):
+    links = "<h2>Sources</h2><ol><li><a href=/1>One</a></li><li><a href=/2>Two</a></li><li><a href=/3>Three</a></li></ol>"
+    assert main_text("<body>" + page.format(menu=MENU, body=BODY, links=links)) == f"{TEXT}\nSources\nOne\nTwo\nThree"
+
+
 def test_unclosed_and_nested_blocks():
     assert main_text("<article><p><b>A title, bold<br><p>one<p>two<ul><li>x<li>y</ul>tail</article>") == "A title, bold\none\ntwo\nx\ny\ntail"
     assert main_text("a &lt;b&gt; <br> c &#233;") == "a <b> c é"

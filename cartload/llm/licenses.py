@@ -1,6 +1,7 @@
 """Licence scans by recognising sentences.
 
-Texts are cut into sentences, each sentence is normalised and looked up in a
+Comment marks at line starts are taken off, as licences often stand in source
+code. Texts are cut into sentences, each sentence is normalised and looked up in a
 table of sentences known from licences. What remains of a document is the
 sequence of its known sentences' names. Ordered rules then read that sequence:
 each names a licence and the sentences it consists of. A rule takes what it
@@ -32,6 +33,14 @@ SENTENCES = {
     "mit-warranty": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT '
     "NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
     "licensed-apache-2": "Licensed under the Apache License, Version 2.0.",
+    "apache-2-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "apache-2-copy-https": "You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0",
+    "apache-2-warranty": 'Unless required by applicable law or agreed to in writing, software distributed under the License is '
+    'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
+    "apache-2-details": "See the License for the specific language governing permissions and limitations under the License.",
+    "apache-2-at": "You may obtain a copy of the License at",
+    "apache-2-url": "http://www.apache.org/licenses/LICENSE-2.0",
+    "apache-2-url-https": "https://www.apache.org/licenses/LICENSE-2.0",
     "apache-2-header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
     "compliance with the License.",
     "licensed-gpl-3": "This work is licensed under the GNU General Public License, version 3.",
@@ -44,6 +53,36 @@ SENTENCES = {
     "option) any later version.",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
     "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "gpl-details": "See the GNU General Public License for more details.",
+    "gpl-copy": "You should have received a copy of the GNU General Public License along with this program.",
+    "licensed-lgpl-3": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "licensed-lgpl-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl-3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+    "your option) any later version.",
+    "lgpl-3-later-library": "This library is free software: you can redistribute it and/or modify it under the terms of the "
+    "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+    "your option) any later version.",
+    "lgpl-2.1-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+    "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at "
+    "your option) any later version.",
+    "lgpl-warranty": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+    "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "lgpl-details": "See the GNU Lesser General Public License for more details.",
+    "lgpl-copy": "You should have received a copy of the GNU Lesser General Public License along with this program.",
+    "licensed-agpl-3": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "agpl-3-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+    "your option) any later version.",
+    "agpl-details": "See the GNU Affero General Public License for more details.",
+    "agpl-copy": "You should have received a copy of the GNU Affero General Public License along with this program.",
+    "licensed-isc": "Licensed under the ISC License.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "released-unlicense": "Released under the Unlicense.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
     "that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
@@ -78,6 +117,18 @@ RULES = (
     ("Apache-2.0", ("apache-2-header",)),
     ("GPL-3.0-only", ("licensed-gpl-3",)),
     ("GPL-2.0-only", ("licensed-gpl-2",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-later",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-later-library",)),
+    ("LGPL-2.1-or-later", ("lgpl-2.1-later",)),
+    ("LGPL-3.0-only", ("licensed-lgpl-3",)),
+    ("LGPL-2.1-only", ("licensed-lgpl-2.1",)),
+    ("AGPL-3.0-or-later", ("agpl-3-later",)),
+    ("AGPL-3.0-only", ("licensed-agpl-3",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("ISC", ("licensed-isc",)),
+    ("Unlicense", ("unlicense",)),
+    ("Unlicense", ("released-unlicense",)),
     ("MPL-2.0", ("mpl-2",)),
     ("CC-BY-4.0", ("cc-by",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
@@ -86,8 +137,19 @@ RULES = (
     ("CC0-1.0", ("cc0",)),
     ("All-rights-reserved", ("all-rights",)),
 )
+# A star at the very start of a line is a list item, unless the text has block comments.
+_COMMENT_MARK = r"(?m)^(?:[ \t]+\*+(?!\S)|[ \t]*(?:/\*+|//+|#+|;+|%+|<!--|--(?=\s)))"
+_BLOCK_COMMENT_MARK = r"(?m)^[ \t]*(?:\*+(?!\S)|/\*+|//+|#+|;+|%+|<!--|--(?=\s))"
 # A sentence ends after its mark, after a colon before a capital, and at a line break before a capital or a list item.
-_SENTENCE_END = r"(?<=[.!?])\s+(?!\d)|(?<=:)\s+(?=[A-Z][a-z])|\n\s*(?=[A-Z][a-z]|\d+[.)]\s|[*-]\s)|\n\s*\n"
+# A line that ends in one of these words goes on in the next, whatever that starts with.
+_GOES_ON = (
+    r"\b(?:the|an?|of|to|and|or|in|by|under|with|this|the (?:MIT|Apache|GNU|ISC|Mozilla)|Free|Free Software|"
+    r"Lesser|Affero|General|Public|Source|Source Code)"
+)
+_SENTENCE_END = (
+    r"(?<=[.!?])\s+(?!\d)|(?<=:)\s+(?=[A-Z][a-z])|\n\s*(?=\d+[.)]\s|[*-]\s)|\n\s*\n"
+    rf"|\n(?<!{_GOES_ON}[ \t\r]{{0,2}}\n)\s*(?=[A-Z][a-z])"
+)
 
 
 def normalised(sentence: F.Column) -> F.Column:
@@ -110,10 +172,14 @@ def find_licenses(
     lines = spark.createDataFrame(list(sentences.items()), "name string, sentence string")
     known = {r["key"]: r["name"] for r in lines.select("name", _squeezed(normalised(F.col("sentence"))).alias("key")).collect()}
     table = F.create_map(*(F.lit(x) for item in known.items() for x in item))
+    plain = F.coalesce(F.col(text), F.lit(""))
+    plain = F.when(plain.contains("/*"), F.regexp_replace(plain, _BLOCK_COMMENT_MARK, "")).otherwise(
+        F.regexp_replace(plain, _COMMENT_MARK, "")
+    )
     # Only sentences with one of these words can be in the table or count as unknown.
     spoken = F.filter(
-        F.split(F.coalesce(F.col(text), F.lit("")), _SENTENCE_END),
-        lambda s: s.rlike(r"(?i)licen[sc]e|permission|warrant|redistribut|copyright|rights|distributed|subject to"),
+        F.split(plain, _SENTENCE_END),
+        lambda s: s.rlike(r"(?i)licen[sc]e|permission|warrant|redistribut|copyright|rights|distributed|subject to|unencumbered"),
     )
     keys = F.transform(spoken, lambda s: _squeezed(normalised(s)))
     entries = F.transform(keys, lambda k: F.struct(k.alias("key"), F.try_element_at(table, k).alias("name")))

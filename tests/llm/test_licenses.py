@@ -1,3 +1,5 @@
+import textwrap
+
 from cartload.llm.licenses import SENTENCES, find_licenses, license_report
 
 
@@ -33,3 +35,26 @@ def test_sequences_and_odd_rows(spark, no_documents):
     found = sorted(find_licenses(docs).collect(), key=lambda r: r["doc_id"])
     assert [(sorted(r["licenses"]), r["n_unknown"]) for r in found] == [(c[1], c[2]) for c in cases]
     assert find_licenses(no_documents).count() == 0
+
+
+def test_headers_in_source_comments(spark):
+    apache = [SENTENCES["apache-2-header"] + " " + SENTENCES["apache-2-at"], "", "    http://www.apache.org/licenses/LICENSE-2.0", "",
+              SENTENCES["apache-2-warranty"] + " " + SENTENCES["apache-2-details"]]
+    headers = {
+        "MIT": [SENTENCES["mit-grant"], "", SENTENCES["mit-notice"], "", SENTENCES["mit-warranty"]],
+        "Apache-2.0": apache,
+        "BSD-3-Clause": [SENTENCES["bsd-grant"], "", *(f"{i}. {SENTENCES[n]}" for i, n in enumerate(["bsd-source", "bsd-binary", "bsd-names"], 1))],
+        "GPL-3.0-or-later": [SENTENCES["gpl-3-later"], "", SENTENCES["gpl-warranty"] + "  " + SENTENCES["gpl-details"]],
+        "LGPL-2.1-or-later": [SENTENCES["lgpl-2.1-later"], "", SENTENCES["lgpl-warranty"] + " " + SENTENCES["lgpl-details"]],
+        "AGPL-3.0-or-later": [SENTENCES["agpl-3-later"], SENTENCES["agpl-copy"]],
+        "ISC": [SENTENCES["isc-grant"]],
+        "Unlicense": [SENTENCES["unlicense"]],
+    }
+    rows = []
+    for name, parts in headers.items():
+        for width in (50, 63, 76):
+            lines = ["Copyright (c) 2020 Some Body", *(line for part in parts for line in textwrap.wrap(part, width) or [""])]
+            for first, mark, last in [("/*", " * ", " */"), ("/**", "* ", "*/"), ("x", " * ", "y"), ("#!x", "# ", ""), ("", "// ", "x = 1"), ("", "", "")]:
+                rows.append((name, "\n".join([first, *((mark + line).rstrip() for line in lines), last])))
+    found = find_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
+    assert [(r["name"], r["text"]) for r in found if r["licenses"] != [r["name"]] or r["n_unknown"]] == []

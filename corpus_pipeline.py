@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.llm.bpe import default_ranks, encode_texts
-from cartload.llm.decontaminate import find_contamination
+from cartload.llm.decontaminate import WINDOW, find_contamination
 from cartload.llm.language import UNKNOWN, identify, train
 from cartload.llm.near_duplicates import keep_one_of_each
 from cartload.llm.rows import without_rows
@@ -21,6 +21,8 @@ from cartload.session import save_table
 
 MIN_LANGUAGE_SCORE = 0.5  # below this, a text is as likely in some other language
 SECRET_MARK = "[secret]"
+MIN_ITEM_WORDS = WINDOW  # shorter benchmark items, such as "Yes", occur in clean documents too
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +37,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten or more words in a row with a benchmark item."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Drop the documents that share ten or more words in a row with a benchmark item.
+
+    Items of fewer than ``MIN_ITEM_WORDS`` words are left out.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = find_contamination(docs, items.where(F.regexp_count("text", F.lit(WORD)) >= MIN_ITEM_WORDS))
     return without_rows(docs, found.where("n_hit > 0"))
 
 

@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES, drop_near_duplicates, redact_secrets, run
+from corpus_pipeline import STAGES, drop_benchmark_passages, drop_near_duplicates, redact_secrets, run
 from tests.llm.plain import components, contamination
 
 
@@ -22,6 +22,15 @@ def test_repeated_rows_leave_one(spark, documents):
     assert left == [(1, same), (3, ""), (3, ""), (4, "a third text"), (4, "another text")]
 
 
+def test_short_benchmark_items_drop_nothing(spark, documents, tmp_path):
+    shared = "these are ten words, été and 9 more, in this-row"
+    items = [(1, "Yes"), (2, "one two three four five six seven eight nine"), (3, shared), (4, None)]
+    spark.createDataFrame(items, "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["Yes, it is.", "zero one two three four five six seven eight nine ten", f"so {shared} it goes", None]
+    docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in enumerate(texts)], documents.schema)
+    assert sorted(r["doc_id"] for r in drop_benchmark_passages(spark, docs, str(tmp_path)).collect()) == [0, 1, 3]
+
+
 def test_redacted_documents_stay(spark, documents, ranks_path):
     made_up = 'the password: "hunter2hunter2" is made up for this test'
     docs = spark.createDataFrame([(1, made_up, "en", "s", len(made_up)), (2, None, None, None, None)], documents.schema)

@@ -6,7 +6,10 @@ token (``assign``), cloud access keys (``access``) and long hexadecimal strings
 characters per token under a public BPE vocabulary. Words and names take few
 tokens for their length. Random strings take many, and are reported as
 ``random``. Strings that are random by nature but no secret are left out:
-UUIDs, digests named as such, plain numbers and parts of URLs or paths.
+UUIDs, digests named as such, plain numbers and parts of URLs or paths. So are
+names made of words, such as MAX_POOL_SIZE, which take many tokens only for
+their capitals. Strings of fewer than ``MIN_RANDOM_CHARS`` characters are too
+short to tell and are not measured.
 
 Spans count code points; the end is exclusive. Defined results: null and empty
 texts have no spans. All other columns are kept.
@@ -28,6 +31,7 @@ from cartload.llm.rows import in_small_batches
 KINDS = ("assign", "access", "hex", "random")
 MIN_RANDOM_CHARS = 20
 MAX_CHARS_PER_TOKEN = 1.9
+MIN_LETTERS_PER_TOKEN = 2.5  # of words in lower case; random letters stay below
 
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 _ASSIGN = re.compile(
@@ -37,9 +41,9 @@ _ASSIGN_NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _DENSE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM_CHARS},}}")
-_IDENTIFIER = re.compile(
-    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9_+/=-]+|[A-Za-z_+/=-]+"
-)
+_IDENTIFIER = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9_+/=-]+")
+_DIGIT = re.compile(r"[0-9]")
+_NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _DIGEST_NAME = re.compile(r"(md5|sha-?(1|224|256|384|512)|blake[23][bs]?|crc32|etag|commit|checksum|digest)\W{0,3}$", re.I)
 _URL_START = re.compile(r"(://|www\.)\S*$")
 
@@ -58,6 +62,14 @@ def known_shapes(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def made_of_words(name: str, codec: TreeCodec) -> bool:
+    """Whether a string without digits consists of words, joined by signs or capitals."""
+    if _DIGIT.search(name):
+        return False
+    parts = _NAME_PART.findall(name)
+    return sum(map(len, parts)) > MIN_LETTERS_PER_TOKEN * len(codec.encode("".join(f" {p.lower()}" for p in parts)))
+
+
 def random_strings(text: str, known: list[Span], codec: TreeCodec) -> list[Span]:
     """Long strings of few characters per token that are no identifiers and lie outside the known spans."""
     found = []
@@ -71,7 +83,7 @@ def random_strings(text: str, known: list[Span], codec: TreeCodec) -> list[Span]
             or _URL_START.search(before)
         ):
             continue
-        if end - start < MAX_CHARS_PER_TOKEN * len(codec.encode(m[0])):
+        if end - start < MAX_CHARS_PER_TOKEN * len(codec.encode(m[0])) and not made_of_words(m[0], codec):
             found.append((start, end, "random"))
     return found
 

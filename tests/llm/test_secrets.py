@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 from cartload.llm.bpe import TreeCodec, read_ranks
 from cartload.llm.secrets import known_shapes, random_strings, redact, scan_secrets, secret_report
@@ -54,6 +55,17 @@ def test_random_strings_stand_out(ranks_path):
         assert random_strings(harmless, [], codec) == []
 
 
+def test_random_letters_stand_out_from_names(ranks_path):
+    codec, rng = TreeCodec(read_ranks(ranks_path)), random.Random(8)
+    for letters in (string.ascii_letters, string.ascii_uppercase, string.ascii_letters + "_-"):
+        for size in (24, 40, 64):
+            made_up = "x" + "".join(rng.choices(letters, k=size))
+            assert random_strings(made_up, [], codec) == [(0, size + 1, "random")]
+    for name in ("MAX_CONNECTION_POOL_SIZE", "ABSTRACT_SINGLETON_PROXY_FACTORY_BEAN", "getElementsByTagNameNS", "HTTP_SSL_CERT_PATH_DIR",
+                 "DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT", "and/or/with/without/them"):
+        assert random_strings(name, [], codec) == []
+
+
 def test_redaction_and_odd_rows(spark, ranks_path, no_documents):
     rows = [(1, None), (2, ""), (3, 'é token = "abcdef123456", x'), (3, 'é token = "abcdef123456", x'), (4, "b" * 300_000)]
     docs = spark.createDataFrame([(*r, "n") for r in rows], "doc_id int, text string, kind string")

@@ -12,8 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Integer text: an optional sign, digits, and an optional fraction of zeros.
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*$"
+# Integer text: an optional sign, digits, and an optional '.0'.
+INTEGER_TEXT = r"^([+-]?[0-9]+)(?:\.0)?$"
 # Number text: digits with an optional fraction and exponent, or an infinity or nan.
 NUMBER_TEXT = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)\s*$"
 # Timestamp text: 'YYYY-MM-DD HH:MM:SS' with up to six fraction digits.
@@ -45,15 +45,14 @@ def normalize_type(name: str) -> str:
 
 def _fail(name: str, target: str, text: Column) -> Column:
     return F.raise_error(
-        F.concat(F.lit(f"column {name}: cannot convert '"), text, F.lit(f"' to {target}"))
+        F.concat(F.lit(f"column {name}: cannot convert '"), F.left(text, F.lit(200)), F.lit(f"' to {target}"))
     )
 
 
 def try_bigint(text: Column) -> Column:
     """BIGINT of integer text ('1', '-2', '1.0'), NULL when it does not convert."""
     digits = F.regexp_extract(text, INTEGER_TEXT, 1)
-    # Most values are plain digits, which convert without the pattern.
-    return F.coalesce(text.try_cast("bigint"), F.when(digits != "", digits.try_cast("bigint")))
+    return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def try_double(text: Column) -> Column:

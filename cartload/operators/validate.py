@@ -15,11 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartload.functions.casts import normalize_type, try_convert
-from cartload.functions.csvtext import split_fields, strip_cr
+from cartload.functions.csvtext import (
+    count_commas,
+    field_by_name,
+    has_further_text,
+    header_fields,
+    name_keys,
+    parse_line,
+    strip_cr,
+)
 from cartload.functions.nulls import NA_TOKENS, null_tokens_in_array
 from cartload.schemas import YELLOW_COLUMNS, YELLOW_TYPE_MAP
 from cartload.session import sized_broadcast
-from cartload.sources.csv import extra_fields, field_by_name
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -30,16 +37,28 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header names, CSV-split from line 1."""
-    return lines.where(F.col("line_no") == 1).select(
-        "file_name", split_fields(strip_cr(F.col("line"))).alias("_header")
-    )
+    first = lines.where(F.col("line_no") == 1).select("file_name", strip_cr(F.col("line")).alias("_head"))
+    return first.select("file_name", header_fields(F.col("_head"), header_width(lines)).alias("_header"))
+
+
+def header_width(lines: DataFrame) -> int:
+    """The number of names that the widest header can have."""
+    return (lines.where(F.col("line_no") == 1).agg(F.max(count_commas(F.col("line")))).first()[0] or 0) + 1
+
+
+def record_width(lines: DataFrame, width: int) -> int:
+    """A number of fields, ``width`` or more, that no record of ``_text`` exceeds."""
+    quoted = lines.where(F.instr("_text", '"') > 0)  # the others are split without a parser
+    while quoted.where(F.size(parse_line(F.col("_text"), width)["fields"]) > width).take(1):
+        width *= 2
+    return width
 
 
 def normalize_nulls(lines: DataFrame, tokens=NA_TOKENS) -> DataFrame:
     """Each data line's unquoted fields, missing-value tokens as NULL."""
-    return data_lines(lines).select(
-        "file_name", "line_no", null_tokens_in_array(split_fields(F.col("_text")), tokens).alias("fields")
-    )
+    rows = data_lines(lines)
+    fields = parse_line(F.col("_text"), record_width(rows, header_width(lines) + 1))["fields"]
+    return rows.select("file_name", "line_no", null_tokens_in_array(fields, tokens).alias("fields"))
 
 
 def judge_lines(
@@ -50,19 +69,24 @@ def judge_lines(
 ) -> DataFrame:
     """Type data lines by header name and judge each one.
 
-    A line is invalid when it has a non-empty field beyond its header's
-    count, or a non-NULL value that does not convert under ``type_map``.
+    A line is invalid when a quote is never closed, when it has a non-empty
+    field beyond its header's count, or a non-NULL value that does not convert
+    under ``type_map``.
     Returns ``file_name, line_no, valid``, the typed ``columns`` (all NULL
     when invalid), the raw ``line`` and a ``reason`` for invalid lines.
     """
-    d = data_lines(lines).withColumn("_raw", split_fields(F.col("_text")))
+    width = header_width(lines)
+    d = data_lines(lines).withColumn("_parsed", parse_line(F.col("_text"), width))
     d = d.join(sized_broadcast(headers(lines)), "file_name", "left")
-    d = d.withColumn("_fields", null_tokens_in_array(F.col("_raw"), tokens))
-    extra = F.coalesce(extra_fields(F.col("_raw"), F.col("_header")), F.lit(False))
-    texts = {c: field_by_name(F.col("_fields"), F.col("_header"), c) for c in columns}
+    d = d.withColumns({
+        "_fields": null_tokens_in_array(F.col("_parsed.fields"), tokens), "_keys": name_keys(F.col("_header"))
+    })
+    extra = has_further_text(F.col("_text"), F.col("_parsed.fields"), F.col("_header"), width)
+    texts = {c: field_by_name(F.col("_fields"), F.col("_keys"), c) for c in columns}
     typed = {c: try_convert(texts[c], type_map.get(c, "string")) for c in columns}
     bad = {c: texts[c].isNotNull() & typed[c].isNull() for c in columns}
-    reason: Column = F.when(extra, F.lit("more fields than the header"))
+    reason: Column = F.when(~F.col("_parsed.closed"), F.lit("a quote is never closed"))
+    reason = reason.when(extra, F.lit("more fields than the header"))
     for c in columns:
         reason = reason.when(bad[c], F.concat(F.lit(f"bad {c}: "), texts[c]))
     d = d.select(

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cartload.functions.casts import try_convert
+from cartload.functions.csvtext import field_by_name, name_keys
 from cartload.functions.nulls import null_tokens_in_array
 from cartload.operators.profile import sql_type_name
 from cartload.schemas import YELLOW_COLUMNS, YELLOW_TYPE_MAP
 from cartload.session import save_table, sized_broadcast, work_path
-from cartload.sources.csv import apply_inferred, field_by_name, infer_types, inference_aggs, inferred_type
+from cartload.sources.csv import apply_inferred, infer_types, inference_aggs, inferred_type
 from cartload.sources.csv_documents import document_records, split_documents
 
 _LOG = (
@@ -58,10 +59,10 @@ def quarantine(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _further(header: Column, fields: Column) -> Column:
-    """The fields outside the 18 trip columns, by name; of a repeated name, the first."""
-    listed = F.array(*[F.lit(c) for c in YELLOW_COLUMNS])
-    names = F.array_distinct(F.array_except(header, listed))
-    return F.map_from_arrays(names, F.transform(names, lambda n: F.get(fields, (F.array_position(header, n) - 1).cast("int"))))
+    """The fields outside the 18 trip columns, by name in lower case; of a repeated name, the first."""
+    keys = name_keys(header)
+    names = F.array_except(keys, F.array(*[F.lit(c.lower()) for c in YELLOW_COLUMNS]))
+    return F.map_from_arrays(names, F.transform(names, lambda n: F.get(fields, (F.array_position(keys, n) - 1).cast("int"))))
 
 
 def take_in(spark: SparkSession, new: DataFrame, store: str) -> None:
@@ -76,7 +77,7 @@ def take_in(spark: SparkSession, new: DataFrame, store: str) -> None:
     run = uuid.uuid4().hex
     rows = document_records(split, ["delivery_id", "header"])
     rows = rows.withColumn("_values", null_tokens_in_array(F.col("fields")))
-    texts = {c: field_by_name(F.col("_values"), F.col("header"), c) for c in YELLOW_COLUMNS}
+    texts = {c: field_by_name(F.col("_values"), name_keys(F.col("header")), c) for c in YELLOW_COLUMNS}
     typed = {c: try_convert(texts[c], YELLOW_TYPE_MAP[c]) for c in YELLOW_COLUMNS}
     reason = F.when(F.size("fields") > F.size("header"), F.lit("more fields than the header"))
     for c in YELLOW_COLUMNS:
@@ -110,14 +111,16 @@ def accepted_records(spark: SparkSession, store: str) -> DataFrame:
     """Data records of every accepted delivery, with each further column typed by all its values."""
     log = accepted(spark, store)
     names = [r[0] for r in log.select(F.explode("header")).distinct().collect()]  # one row per column name
-    further = [c for c in LATER_COLUMNS if c in names]
-    further += sorted(set(names) - set(YELLOW_COLUMNS) - set(further))
+    spelled = {c.lower(): c for c in sorted(names, reverse=True)} | {c.lower(): c for c in LATER_COLUMNS if c in names}
+    listed = {c.lower() for c in YELLOW_COLUMNS}
+    later = {c: i for i, c in enumerate(LATER_COLUMNS)}
+    further = sorted((c for key, c in spelled.items() if key not in listed), key=lambda c: (later.get(c, len(later)), c))
     if not log.take(1):
         raise ValueError(f"no accepted delivery in {store}")
     records = spark.read.parquet(f"{store}/records")
     rows = records.join(sized_broadcast(log.select("delivery_id", "run", "file_name")), ["delivery_id", "run"])
     rows = rows.select(
-        "delivery_id", "file_name", "index", *YELLOW_COLUMNS, *[F.col("further")[F.lit(c)].alias(c) for c in further]
+        "delivery_id", "file_name", "index", *YELLOW_COLUMNS, *[F.col("further")[F.lit(c.lower())].alias(c) for c in further]
     )
     return apply_inferred(rows, infer_types(rows, further))
 
@@ -197,7 +200,8 @@ def create_statements(spark: SparkSession, store: str, table: str = "yellow_taxi
     )
     known = F.create_map(*[F.lit(x) for c in YELLOW_COLUMNS for x in (c, sql_type_name(YELLOW_TYPE_MAP[c].upper()))])
     inferred = F.create_map(*[F.lit(x) for t in ("BIGINT", "DOUBLE", "BOOLEAN", "STRING") for x in (t, sql_type_name(t))])
-    columns = log.select("delivery_id", F.posexplode("header").alias("pos", "name")).join(types, ["delivery_id", "name"], "left")
+    columns = log.select("delivery_id", F.posexplode("header").alias("pos", "name"))
+    columns = columns.join(types.withColumnRenamed("name", "key"), [columns["delivery_id"] == types["delivery_id"], F.lower(columns["name"]) == F.col("key")], "left").drop(types["delivery_id"])
     name = F.when(F.col("name").rlike("[A-Z]"), F.concat(F.lit('"'), "name", F.lit('"'))).otherwise(F.col("name"))
     sql_type = F.coalesce(F.try_element_at(known, F.col("name")), F.try_element_at(inferred, F.col("type")), F.lit("TEXT"))
     listed = columns.groupBy("delivery_id").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartload.schemas import YELLOW_TYPE_MAP
 from cartload.session import save_table
-from cartload.sinks.tables import DEFAULT_BATCH_SIZE, Target, fit_to_table, load_table, read_table
+from cartload.sinks.tables import DEFAULT_BATCH_SIZE, Target, fit_to_table, load_table, read_table, text_columns
 from cartload.sources.extension import read_by_extension
 from cartload.sources.months import month_files, scan_month, scan_months
 
@@ -96,16 +96,17 @@ def backfill_months(
     rows. Missing files and bad values fail the run before anything is
     committed, leaving every month as it was. ``index`` restarts at 0 in
     each month. Columns that the table lacks are added to it, and columns
-    that the files lack are NULL. A value that does not fit the type which an
-    earlier month gave its column fails the run.
+    that the files lack are NULL. A column of whole numbers becomes DOUBLE for
+    the whole table once a month brings fractions. Any other value that does not
+    fit the type which an earlier month gave its column fails the run.
     """
     if target.is_jdbc:
         raise ValueError("backfill needs a partitioned catalog table")
-    df = scan_months(spark, root, list(months), type_map)
+    df = scan_months(spark, root, list(months), text_columns(spark, target) | dict(type_map))
     if not spark.catalog.tableExists(target.ident()):
         df.write.partitionBy("file_year", "file_month").saveAsTable(target.ident())
     else:
-        rows = fit_to_table(df, target.ident())
+        rows = fit_to_table(df, target)
         key = "spark.sql.sources.partitionOverwriteMode"
         old = spark.conf.get(key)
         spark.conf.set(key, "dynamic")

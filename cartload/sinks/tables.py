@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartload.functions.casts import convert_or_fail
@@ -166,29 +166,87 @@ def append_table(df: DataFrame, target: Target, batch_size: int = DEFAULT_BATCH_
         aligned.write.insertInto(target.ident())
 
 
-def fit_to_table(df: DataFrame, ident: str) -> DataFrame:
+def _is_empty(table: DataFrame, name: str) -> bool:
+    return not table.where(named(name).isNotNull()).take(1)
+
+
+def text_columns(spark: SparkSession, target: Target) -> dict[str, str]:
+    """The catalog table's columns that hold text, as a type map; later loads keep their values as text."""
+    if not spark.catalog.tableExists(target.ident()):
+        return {}
+    table = spark.table(target.ident())
+    return {name: kind for name, kind in table.dtypes if kind == "string" and not _is_empty(table, name)}
+
+
+def retype_columns(spark: SparkSession, target: Target, types: Mapping[str, str]) -> None:
+    """Give columns of a catalog table other types, keeping their values and the table's partitions.
+
+    Parquet files hold the type of each column, so the table is written anew and takes the
+    old one's place. A stop before that leaves the old table as it was.
+    """
+    table = spark.table(target.ident())
+    partitions = [c.name for c in spark.catalog.listColumns(target.ident()) if c.isPartition]
+    staging = target.ident(f"__staging_{uuid.uuid4().hex[:12]}")
+    rows = table.withColumns({name: named(name).cast(kind) for name, kind in types.items()})
+    rows.write.partitionBy(*partitions).saveAsTable(staging)
+    _swap_in(spark, staging, target)
+
+
+def _swap_in(spark: SparkSession, staging: str, target: Target) -> None:
+    """Rename a staged table to the target, which is dropped only once it has been moved out of the way."""
+    old = target.ident(f"__old_{uuid.uuid4().hex[:12]}")
+    replaces = spark.catalog.tableExists(target.ident())
+    if replaces:
+        spark.sql(f"ALTER TABLE {target.ident()} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {target.ident()}")
+    if replaces:
+        spark.sql(f"DROP TABLE {old}")
+
+
+def fit_to_table(df: DataFrame, target: Target) -> DataFrame:
     """The frame with the columns of a catalog table, in the table's order.
 
-    Columns that the table lacks are added to it, and columns that the frame
-    lacks are NULL. A value that the table's type cannot hold fails the write.
+    Columns match by name in any case. Columns that the table lacks are added to
+    it, and columns that the frame lacks are NULL. A column of whole numbers
+    becomes DOUBLE if the frame brings fractions, and one without any value takes
+    the frame's type. Any other value that the table's type cannot hold fails the
+    write.
     """
-    spark = df.sparkSession
-    types = dict(df.dtypes)
-    known = set(spark.table(ident).columns)
-    added = [f"{quoted(name)} {kind}" for name, kind in types.items() if name not in known]
+    spark, ident = df.sparkSession, target.ident()
+    names = {name.lower(): name for name in df.columns}
+    types = {name.lower(): kind for name, kind in df.dtypes}
+    table = spark.table(ident)
+    known = {name.lower() for name in table.columns}
+    added = [f"{quoted(names[key])} {kind}" for key, kind in types.items() if key not in known]
     if added:
         spark.sql(f"ALTER TABLE {ident} ADD COLUMNS ({', '.join(added)})")
+    wider = {
+        name: types[name.lower()]
+        for name, kind in table.dtypes
+        if (kind, types.get(name.lower())) == ("bigint", "double")
+        or (kind == "string" and types.get(name.lower(), kind) != kind and _is_empty(table, name))
+    }
+    if wider:
+        retype_columns(spark, target, wider)
     columns = []
     for name, kind in spark.table(ident).dtypes:
-        value = named(name) if name in types else F.lit(None).cast(kind)
-        if types.get(name, kind) != kind:
+        key = name.lower()
+        value = named(names[key]) if key in names else F.lit(None).cast(kind)
+        if types.get(key, kind) != kind:
             value = convert_or_fail(value.cast("string"), kind, name)
         columns.append(value.alias(name))
     return df.select(*columns)
 
 
-def load_table(df: DataFrame, target: Target, batch_size: int = DEFAULT_BATCH_SIZE) -> None:
-    """Replace the target with the frame's rows, leaving it intact on failure.
+def counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write a frame and return its number of rows, counted while they are written."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("n_rows")))
+    return seen.get["n_rows"]
+
+
+def load_table(df: DataFrame, target: Target, batch_size: int = DEFAULT_BATCH_SIZE) -> int:
+    """Replace the target with the frame's rows and return their number; a failure leaves the target intact.
 
     Catalog targets are written under a staging name and swapped in by a
     rename. JDBC targets are fed from a copy written to the shared work
@@ -197,15 +255,14 @@ def load_table(df: DataFrame, target: Target, batch_size: int = DEFAULT_BATCH_SI
     spark = df.sparkSession
     if target.is_jdbc:
         path = work_path(spark, "load")
-        df.write.parquet(path)
-        staged = spark.read.parquet(path)
-        _jdbc_write(staged, target, "overwrite", batch_size)
-        return
+        n_rows = counted(df, lambda rows: rows.write.parquet(path))
+        _jdbc_write(spark.read.parquet(path), target, "overwrite", batch_size)
+        return n_rows
     staging = target.ident(f"__staging_{uuid.uuid4().hex[:12]}")
     try:
-        df.write.saveAsTable(staging)
+        n_rows = counted(df, lambda rows: rows.write.saveAsTable(staging))
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {target.ident()}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {target.ident()}")
+    _swap_in(spark, staging, target)
+    return n_rows

@@ -20,16 +20,17 @@ Reads that need no positions (``scan_csv_lines``) write nothing: Spark's CSV
 reader drops each file's header line, and the headers come from a pass over
 the first splits.
 
-Fields are split and unquoted inside the JVM; missing-value tokens become
-NULL. A header name that occurs again in its header gets a number (``x``,
-``x.1``). Records spanning several lines (quoted newlines) are not supported
-here; a line with an unclosed quote fails the read.
+Spark's CSV parser splits the lines; missing-value tokens become NULL. Names
+are matched whatever their case, as table columns are. A header name that
+occurs again in its header gets a number (``x``, ``x.1``). Records spanning
+several lines (quoted newlines) are not supported here; a line with a quote
+that is never closed fails the read.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote as unquote_uri
@@ -38,7 +39,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartload.functions.casts import convert_or_fail, try_convert, try_double
-from cartload.functions.csvtext import split_fields
+from cartload.functions.csvtext import (
+    count_commas,
+    field_by_name,
+    has_further_text,
+    header_fields,
+    name_keys,
+    parse_line,
+)
 from cartload.functions.names import named
 from cartload.functions.nulls import NA_TOKENS, null_tokens_in_array
 from cartload.session import save_table, sized_broadcast
@@ -55,10 +63,12 @@ class CsvLines:
     ``rows`` has one row per data line: ``_file`` (file URI), ``_file_index``
     (0-based position among the file's data rows), ``_scan_index`` (0-based
     position among all data rows, files in ascending path order), ``_line``
-    (raw text), ``_header`` (the file's header names), ``_raw`` (unquoted
-    field texts) and ``_fields`` (the same with missing-value tokens NULL).
-    ``files`` has one row per file: ``_file``, ``_header``, ``_n_data``.
-    Lines scanned without positions lack the two indexes and ``_n_data``.
+    (raw text), ``_keys`` (the file's header names in lower case), ``_raw``
+    (unquoted field texts), ``_fields`` (the same with missing-value tokens
+    NULL), ``_closed`` (false if a quote is never closed) and ``_further`` (true
+    if a field beyond the header is not empty). ``files`` has one row per file:
+    ``_file``, ``_header``, ``_n_data``. Lines scanned without positions lack
+    the two indexes and ``_n_data``.
     """
 
     rows: DataFrame
@@ -70,32 +80,26 @@ class CsvLines:
         A name absent from a file's header gives NULL for that file's rows.
         """
         return self.rows.select(
-            "*", *[field_by_name(F.col("_fields"), F.col("_header"), c).alias(c) for c in columns]
+            "*", *[field_by_name(F.col("_fields"), F.col("_keys"), c).alias(c) for c in columns]
         )
 
 
-def field_by_name(fields: Column, header: Column, name: str) -> Column:
-    """The field whose header name is ``name``, NULL if absent or short."""
-    return F.get(fields, (F.array_position(header, F.lit(name)) - 1).cast("int"))
+def _with_headers(files: DataFrame) -> tuple[DataFrame, int]:
+    """The files with ``_header`` from their header lines (``_head``), and the width of the widest."""
+    files = files.withColumn("_head", F.ltrim("_head", F.lit("\ufeff")))  # a byte order mark is no part of a name
+    width = (files.agg(F.max(count_commas(F.col("_head")))).first()[0] or 0) + 1
+    return files.withColumn("_header", header_fields(F.col("_head"), width)).drop("_head"), width
 
 
-def header_fields(line: Column) -> Column:
-    """The names in a header line; a repeated name gets the number of its repetition."""
-    names = split_fields(line)
-
-    def numbered(name: Column, i: Column) -> Column:
-        before = F.size(F.filter(F.slice(names, F.lit(1), i), lambda other: other == name))
-        return F.when(before > 0, F.concat_ws(".", name, before)).otherwise(name)
-
-    return F.transform(names, numbered)
-
-
-def extra_fields(raw: Column, header: Column) -> Column:
-    """True when the row has a non-empty field beyond the header's count."""
-    n_extra = F.size(raw) - F.size(header)
-    return (n_extra > 0) & F.exists(
-        F.slice(raw, F.size(header) + 1, F.greatest(n_extra, F.lit(1))), lambda x: x != ""
-    )
+def _with_fields(rows: DataFrame, width: int, tokens) -> DataFrame:
+    """Split ``_line`` of rows that carry their file's ``_header``."""
+    rows = rows.withColumn("_parsed", parse_line(F.col("_line"), width)).withColumn("_raw", F.col("_parsed.fields"))
+    return rows.withColumns({
+        "_fields": null_tokens_in_array(F.col("_raw"), tokens),
+        "_closed": F.col("_parsed.closed"),
+        "_further": has_further_text(F.col("_line"), F.col("_raw"), F.col("_header"), width),
+        "_keys": name_keys(F.col("_header")),
+    }).drop("_parsed", "_header")
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str], name_glob: str | None = None) -> list[str]:
@@ -180,7 +184,7 @@ def lines_from_tagged(spark: SparkSession, tagged: DataFrame, tokens=NA_TOKENS)
             sized_broadcast(splits.where("_first").select("_file", F.col("_rid0").alias("_rid"))),
             ["_file", "_rid"],
         )
-        .select("_file", header_fields(F.col("_line")).alias("_header"))
+        .select("_file", F.col("_line").alias("_head"))
     )
     per_file = splits.groupBy("_file").agg(F.sum("_data").alias("_n_data"))
     # One row per file; ordered by path, the running total is the number of
@@ -191,6 +195,7 @@ def lines_from_tagged(spark: SparkSession, tagged: DataFrame, tokens=NA_TOKENS)
         .withColumn("_file_offset", F.coalesce(F.sum("_n_data").over(before_files), F.lit(0)))
         .cache()
     )
+    files, width = _with_headers(files)
     # Two lookups, each broadcast only if small: one row per split (ids and
     # offsets) and one row per file (header and file offset).
     split_info = sized_broadcast(splits.select("_file", "_block", "_rid0", "_first", "_split_offset"))
@@ -200,16 +205,13 @@ def lines_from_tagged(spark: SparkSession, tagged: DataFrame, tokens=NA_TOKENS)
     file_index = (
         F.col("_rid") - F.col("_rid0") - F.col("_first").cast("long") + F.col("_split_offset")
     )
-    raw = split_fields(F.col("_line"))
     rows = (
         rows.where(~is_header)
         .withColumn("_file_index", file_index)
         .withColumn("_scan_index", file_index + F.col("_file_offset"))
-        .withColumn("_raw", raw)
-        .withColumn("_fields", null_tokens_in_array(F.col("_raw"), tokens))
         .drop("_block", "_rid0", "_first", "_split_offset", "_file_offset")
     )
-    return CsvLines(rows=rows, files=files.select("_file", "_header", "_n_data"))
+    return CsvLines(rows=_with_fields(rows, width, tokens), files=files.select("_file", "_header", "_n_data"))
 
 
 def read_csv_lines(
@@ -232,18 +234,13 @@ def scan_csv_lines(
 ) -> CsvLines:
     """Read headed CSV files into split data lines without positions, writing nothing."""
     first = tag_lines(spark, paths, name_glob).where(F.col("_block") == 0)
-    files = first.groupBy("_file").agg(header_fields(F.min_by("_line", "_rid")).alias("_header")).cache()
+    files, width = _with_headers(first.groupBy("_file").agg(F.min_by("_line", "_rid").alias("_head")).cache())
     whole_lines = spark.read.schema("_line string").option("recursiveFileLookup", "true")
     if name_glob:
         whole_lines = whole_lines.option("pathGlobFilter", name_glob)
     lines = whole_lines.csv(_as_list(paths), sep=_NO_SEPARATOR, quote="", header=True, mode="FAILFAST")
-    rows = (
-        lines.select(F.col("_metadata.file_path").alias("_file"), "_line")
-        .join(sized_broadcast(files), "_file")
-        .withColumn("_raw", split_fields(F.col("_line")))
-        .withColumn("_fields", null_tokens_in_array(F.col("_raw"), tokens))
-    )
-    return CsvLines(rows=rows, files=files)
+    rows = lines.select(F.col("_metadata.file_path").alias("_file"), "_line").join(sized_broadcast(files), "_file")
+    return CsvLines(rows=_with_fields(rows, width, tokens), files=files)
 
 
 def read_first_lines(spark: SparkSession, files: Sequence[str], n: int) -> CsvLines:
@@ -281,34 +278,37 @@ def type_rows(
     with a non-empty field beyond its header or an unclosed quote, fails the
     job.
     """
-    names = header_names(lines)
+    names = header_names(lines, type_map)
     rows = lines.rows
     if fail_on_extra:
         # A filter is never pruned away, unlike an unused projected column.
-        n_quotes = F.length("_line") - F.length(F.replace(F.col("_line"), F.lit('"'), F.lit("")))
         rows = rows.where(
-            F.when(n_quotes % 2 == 1, _fail_file("line with an unclosed quote"))
-            .when(extra_fields(F.col("_raw"), F.col("_header")), _fail_file("row with more fields than its header"))
+            F.when(~F.col("_closed"), _fail_file("line with an unclosed quote"))
+            .when(F.col("_further"), _fail_file("row with more fields than its header"))
             .otherwise(F.lit(True))
         )
     out = [F.col(k) for k in keep]
     for c in names:
-        text = field_by_name(F.col("_fields"), F.col("_header"), c)
+        text = field_by_name(F.col("_fields"), F.col("_keys"), c)
         t = type_map.get(c)
         out.append((convert_or_fail(text, t, c) if t else text).alias(c))
     return rows.select(*out)
 
 
-def header_names(lines: CsvLines) -> list[str]:
+def header_names(lines: CsvLines, known: Iterable[str] = ()) -> list[str]:
     """Column names of the scan: the first file's header order, then names
-    other files add, in their order."""
+    other files add, in their order.
+
+    Names that differ only in case are one column. It is spelled as among the
+    ``known`` names, or else as in the first file that has it.
+    """
     heads = lines.files.groupBy("_header").agg(F.min("_file").alias("_first_file"))
-    names: list[str] = []
+    spelled = {name.lower(): name for name in known}
+    names: dict[str, str] = {}
     for r in heads.orderBy("_first_file").collect():
         for c in r["_header"] or []:
-            if c not in names:
-                names.append(c)
-    return names
+            names.setdefault(c.lower(), spelled.get(c.lower(), c))
+    return list(names.values())
 
 
 # Spark type names reported for inferred columns.

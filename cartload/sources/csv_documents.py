@@ -3,23 +3,30 @@
 ``cartload.sources.csv`` works line by line, so it can spread one large file
 over many tasks. Files whose quoted fields hold line ends need the reader
 here. It takes each file whole, as a delivery table or ``read_documents``
-gives it, and splits it inside the JVM. One file must fit in one row (2 GB).
+gives it, and splits it with Python's CSV reader, many files at a time in each
+task. One file must fit in one row (2 GB).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cartload.functions.csvtext import unquote
-
-# A field: either quoted, with doubled quotes inside, or free of a leading quote.
-_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|(?!")[^,\n]*+)'
-# A record with its line end. It starts where the record before it ended, so
-# nothing matches after a quote that is never closed.
-_RECORD = rf"\G{_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
+_END = "\x01"  # a record put behind a file's last one; it is lost if a quote is still open
+_SPLIT = T.StructType([
+    T.StructField("closed", T.BooleanType()),
+    T.StructField("header", T.ArrayType(T.StringType())),
+    T.StructField("records", T.ArrayType(T.ArrayType(T.StringType()))),
+])
+_ARROW_TYPES = [pa.bool_(), pa.list_(pa.string()), pa.list_(pa.list_(pa.string()))]
 
 
 def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -28,9 +35,13 @@ def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
 
 
-def record_fields(record: Column) -> Column:
-    """The unquoted field texts of one record."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), F.lit(1)), unquote)
+def split_text(content: str | None) -> tuple[bool, list[str] | None, list[list[str]]]:
+    """Whether a file's quotes are all closed, its header, and its data records."""
+    csv.field_size_limit(sys.maxsize)
+    found = [r for r in csv.reader(chain(io.StringIO(content or "", newline=""), [_END])) if r]
+    if found.pop() != [_END]:
+        return False, None, []
+    return True, found[0] if found else None, found[1:]
 
 
 def split_documents(docs: DataFrame) -> DataFrame:
@@ -38,24 +49,21 @@ def split_documents(docs: DataFrame) -> DataFrame:
 
     Records end at a line end outside quotes, and empty lines there are
     skipped. ``header`` holds the names of the first record (NULL in an empty
-    file) and ``records`` the later records' texts. A file whose last quote is
-    never closed has ``closed`` false and no records.
+    file) and ``records`` the fields of the later ones. A file whose last quote
+    is never closed has ``closed`` false, no header and no records.
     """
-    content = F.coalesce(F.col("content"), F.lit(""))
-    found = docs.withColumn("_found", F.regexp_extract_all(content, F.lit(_RECORD), F.lit(0)))
-    found = found.withColumn("closed", F.length(F.array_join("_found", "")) == F.length(content))
-    texts = F.filter(F.transform("_found", lambda r: F.regexp_replace(r, r"\r?\n\z", "")), lambda r: r != "")
-    found = found.withColumn("_found", F.when(F.col("closed"), texts).otherwise(F.array().cast("array<string>")))
-    first = F.get("_found", F.lit(0))
-    return found.select(
-        *docs.columns,
-        "closed",
-        F.when(first.isNotNull(), record_fields(first)).alias("header"),
-        F.slice("_found", F.lit(2), F.greatest(F.size("_found"), F.lit(1))).alias("records"),
-    )
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc in (batch.slice(i, 1) for i in range(batch.num_rows)):
+                found = split_text(doc.column("content")[0].as_py())
+                added = [pa.array([value], kind) for value, kind in zip(found, _ARROW_TYPES)]
+                yield pa.RecordBatch.from_arrays([*doc.columns, *added], [*doc.schema.names, *_SPLIT.names])
+
+    return docs.mapInArrow(split, T.StructType([*docs.schema, *_SPLIT]))
 
 
 def document_records(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per data record of ``split_documents``: the keys, ``record_no`` from 0, and ``fields``."""
-    rows = split.select(*keys, F.posexplode("records").alias("record_no", "_record"))
-    return rows.select(*keys, F.col("record_no").cast("bigint"), record_fields(F.col("_record")).alias("fields"))
+    rows = split.select(*keys, F.posexplode("records").alias("record_no", "fields"))
+    return rows.withColumn("record_no", F.col("record_no").cast("bigint"))

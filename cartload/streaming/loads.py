@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartload.operators.validate import judge_lines
 from cartload.schemas import YELLOW_COLUMNS, YELLOW_TYPE_MAP
-from cartload.sinks.tables import Target, fit_to_table, read_table
+from cartload.sinks.tables import Target, fit_to_table, read_table, text_columns
 from cartload.sources.csv import infer_unlisted_columns, lines_from_tagged, physical_lines, tag_text, type_rows
 from cartload.sources.files import decode_utf8, list_entries, read_contents
 from cartload.streaming.batches import earlier_batches, run_to_end, write_batch
@@ -58,7 +58,8 @@ def load_incremental(
     every batch then overwrites its own ``batch_id`` partition, so a
     replayed batch adds nothing. ``index`` is each row's 0-based position in
     its own file. Columns outside the type map are inferred when they first
-    appear and keep that type; later files may lack columns or bring new ones.
+    appear; whole numbers become DOUBLE once a file brings fractions. Later files
+    may lack columns or bring new ones.
     Rows per file and batch go to the ``audit`` folder.
     """
 
@@ -66,9 +67,7 @@ def load_incremental(
         s = df.sparkSession
         tagged = _materialise(tag_text(df), f"{scratch}/batch_id={batch_id}")
         lines = lines_from_tagged(s, tagged)
-        types = dict(type_map)
-        if batch_id > 0:
-            types = {c: t for c, t in s.table(target.ident()).dtypes if c not in ("index", "batch_id")} | types
+        types = (text_columns(s, target) if batch_id > 0 else {}) | dict(type_map)
         rows = infer_unlisted_columns(type_rows(lines, types, keep=["_file_index"]), types, ["_file_index"])
         rows = rows.withColumnRenamed("_file_index", "index")
         if batch_id == 0:
@@ -76,7 +75,7 @@ def load_incremental(
             empty = rows.withColumn("batch_id", F.lit(0).cast("bigint")).limit(0)
             s.sql(f"DROP TABLE IF EXISTS {target.ident()}")
             empty.write.partitionBy("batch_id").saveAsTable(target.ident())
-        rows = fit_to_table(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), target.ident())
+        rows = fit_to_table(rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), target)
         view = f"_incoming_{batch_id}"
         rows.drop("batch_id").createOrReplaceTempView(view)
         s.sql(f"INSERT OVERWRITE TABLE {target.ident()} PARTITION (batch_id={int(batch_id)}) SELECT * FROM {view}")

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cartload.functions.csvtext import split_fields
+from cartload.functions.csvtext import parse_line
 from cartload.operators.graph import connected_components, pagerank
 from cartload.plans import jobs
 from cartload.sinks.tables import Target, read_table
@@ -53,7 +53,7 @@ def test_number_suffixes_and_line_separators_stay_text(spark, work_dir):
 
 def test_quoted_field_with_a_line_separator(spark):
     lines = spark.createDataFrame([('a,"b \u2028 ""c"",",""',)], "line string")
-    assert lines.select(split_fields(F.col("line"))).first()[0] == ["a", 'b \u2028 "c",', ""]
+    assert lines.select(parse_line(F.col("line"), 3)["fields"]).first()[0] == ["a", 'b \u2028 "c",', ""]
 
 
 def test_graph_iterations_settle_or_fail(spark):
@@ -83,10 +83,10 @@ def test_unclosed_quote_fails_the_read(spark, work_dir):
 def test_value_that_no_longer_fits_its_column_fails_the_backfill(spark, work_dir):
     root = f"{work_dir}/misfit"
     write_month(root, 1, ["VendorID,level", "1,3"])
-    write_month(root, 2, ["VendorID,level", "1,3.5"])
+    write_month(root, 2, ["VendorID,level", "1,high"])
     target = Target("misfit_months")
     jobs.backfill_months(spark, root, [(2024, 1)], target)
-    with pytest.raises(Exception, match="cannot convert '3.5'"):
+    with pytest.raises(Exception, match="cannot convert 'high'"):
         jobs.backfill_months(spark, root, [(2024, 2)], target)
     assert [r["level"] for r in read_table(spark, target).collect()] == [3]
 
@@ -114,3 +114,26 @@ def test_stream_keeps_the_first_of_repeated_records(spark, work_dir):
         dedupe_stream(spark, source, out, checkpoint)
     kept = {(r["source_file"], r["file_row"]) for r in spark.read.parquet(out).collect()}
     assert kept == {("a", 0), ("a", 2), ("b", 1), ("b", 2)}
+
+
+def test_columns_widen_and_names_match_in_any_case(spark, work_dir):
+    root = f"{work_dir}/wider"
+    keys = ",".join(f'""k{i}"":{i}' for i in range(10_000))
+    write_month(root, 1, ["VendorID,airport_fee,note,empty", f'1,2,"{{{keys}}}",', '2,0,5" pipe,'])
+    write_month(root, 2, ["VENDORID,AIRPORT_FEE,NOTE,EMPTY", "3,1.75,late,4"])
+    found = []
+    for name, order in (("wider_months", (1, 2, 1)), ("wider_months_back", (2, 1)), ("wider_months_at_once", None)):
+        target = Target(name)
+        if order is None:
+            table = jobs.backfill_months(spark, root, [(2024, 1), (2024, 2)], target)
+        for m in order or ():
+            table = jobs.backfill_months(spark, root, [(2024, m)], target)
+        assert {n.lower(): t for n, t in table.dtypes if n.lower() in ("airport_fee", "empty")} == {
+            "airport_fee": "double", "empty": "bigint"
+        }
+        rows = table.orderBy("VendorID").select("VendorID", "airport_fee", "note", "empty").collect()
+        found.append([tuple(r) for r in rows])
+    assert [r[1] for r in found[0]] == [2.0, 0.0, 1.75]
+    assert len(found[0][0][2]) == len(keys.replace('""', '"')) + 2
+    assert [r[2] for r in found[0][1:]] == ['5" pipe', "late"]
+    assert found[0] == found[1] == found[2]

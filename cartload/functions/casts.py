@@ -43,9 +43,10 @@ def normalize_type(name: str) -> str:
     return _TYPE_ALIASES[key]
 
 
-def _fail(name: str, target: str, text: Column) -> Column:
+def _fail(name: str, target: str, text: Column, source: Column | None) -> Column:
+    where = [] if source is None else [F.lit(" in "), source]
     return F.raise_error(
-        F.concat(F.lit(f"column {name}: cannot convert '"), F.left(text, F.lit(200)), F.lit(f"' to {target}"))
+        F.concat(F.lit(f"column {name}: cannot convert '"), F.left(text, F.lit(200)), F.lit(f"' to {target}"), *where)
     )
 
 
@@ -81,14 +82,17 @@ def try_convert(text: Column, type_name: str) -> Column:
     return text
 
 
-def convert_or_fail(text: Column, type_name: str, name: str) -> Column:
-    """Convert text to the named type; a non-NULL text that does not convert fails the job."""
+def convert_or_fail(text: Column, type_name: str, name: str, source: Column | None = None) -> Column:
+    """Convert text to the named type; a non-NULL text that does not convert fails the job.
+
+    The error names the column, and the file if ``source`` holds it.
+    """
     t = normalize_type(type_name)
     if t == "string":
         return text
     value = try_convert(text, t)
     return F.when(text.isNull(), F.lit(None).cast(t)).when(
-        value.isNull(), _fail(name, t.upper(), text).cast(t)
+        value.isNull(), _fail(name, t.upper(), text, source).cast(t)
     ).otherwise(value)
 
 

@@ -20,14 +20,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cartload.functions.casts import try_convert
 from cartload.functions.csvtext import field_by_name, name_keys
 from cartload.functions.nulls import null_tokens_in_array
 from cartload.operators.profile import sql_type_name
 from cartload.schemas import YELLOW_COLUMNS, YELLOW_TYPE_MAP
-from cartload.session import save_table, sized_broadcast, work_path
+from cartload.session import read_if_there, save_table, sized_broadcast, work_path
 from cartload.sources.csv import apply_inferred, infer_types, inference_aggs, inferred_type
 from cartload.sources.csv_documents import document_records, split_documents
 
@@ -44,12 +43,7 @@ def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_log(spark: SparkSession, store: str) -> DataFrame:
     """One row per delivery taken in so far; empty for a new store."""
-    try:
-        return spark.read.schema(_LOG).parquet(f"{store}/log")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], _LOG)
+    return read_if_there(spark, f"{store}/log", _LOG)
 
 
 def quarantine(spark: SparkSession, store: str) -> DataFrame:
@@ -201,7 +195,7 @@ def create_statements(spark: SparkSession, store: str, table: str = "yellow_taxi
     known = F.create_map(*[F.lit(x) for c in YELLOW_COLUMNS for x in (c, sql_type_name(YELLOW_TYPE_MAP[c].upper()))])
     inferred = F.create_map(*[F.lit(x) for t in ("BIGINT", "DOUBLE", "BOOLEAN", "STRING") for x in (t, sql_type_name(t))])
     columns = log.select("delivery_id", F.posexplode("header").alias("pos", "name"))
-    columns = columns.join(types.withColumnRenamed("name", "key"), [columns["delivery_id"] == types["delivery_id"], F.lower(columns["name"]) == F.col("key")], "left").drop(types["delivery_id"])
+    columns = columns.withColumn("key", F.lower("name")).join(types.withColumnRenamed("name", "key"), ["delivery_id", "key"], "left")
     name = F.when(F.col("name").rlike("[A-Z]"), F.concat(F.lit('"'), "name", F.lit('"'))).otherwise(F.col("name"))
     sql_type = F.coalesce(F.try_element_at(known, F.col("name")), F.try_element_at(inferred, F.col("type")), F.lit("TEXT"))
     listed = columns.groupBy("delivery_id").agg(

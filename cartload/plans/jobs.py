@@ -16,7 +16,7 @@ from cartload.schemas import YELLOW_TYPE_MAP
 from cartload.session import save_table
 from cartload.sinks.tables import DEFAULT_BATCH_SIZE, Target, fit_to_table, load_table, read_table, text_columns
 from cartload.sources.extension import read_by_extension
-from cartload.sources.months import month_files, scan_month, scan_months
+from cartload.sources.months import month_files, scan_month, scan_months, scan_parquet_months
 
 
 def read_month(spark: SparkSession, root: str, year: int, month: int, type_map=YELLOW_TYPE_MAP) -> DataFrame:
@@ -103,6 +103,21 @@ def backfill_months(
     if target.is_jdbc:
         raise ValueError("backfill needs a partitioned catalog table")
     df = scan_months(spark, root, list(months), text_columns(spark, target) | dict(type_map))
+    return write_months(df, target)
+
+
+def backfill_parquet_months(
+    spark: SparkSession, root: str, target: Target, months: Iterable[tuple[int, int]] | None = None, service: str = "green"
+) -> DataFrame:
+    """``backfill_months`` for months that come as Parquet files; without ``months``, all that have files."""
+    if target.is_jdbc:
+        raise ValueError("backfill needs a partitioned catalog table")
+    return write_months(scan_parquet_months(spark, root, service, months), target)
+
+
+def write_months(df: DataFrame, target: Target) -> DataFrame:
+    """Replace the months that a frame holds (file_year, file_month) in a table; returns the whole table."""
+    spark = df.sparkSession
     if not spark.catalog.tableExists(target.ident()):
         df.write.partitionBy("file_year", "file_month").saveAsTable(target.ident())
     else:

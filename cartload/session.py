@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +49,16 @@ def save_table(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table under a known schema, or an empty one if there is nothing at the path yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def estimated_row_bytes(schema: T.StructType) -> int:
     """A generous per-row size estimate from a schema (strings 64 bytes, arrays 16 elements)."""
 

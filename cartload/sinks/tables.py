@@ -181,8 +181,8 @@ def text_columns(spark: SparkSession, target: Target) -> dict[str, str]:
 def retype_columns(spark: SparkSession, target: Target, types: Mapping[str, str]) -> None:
     """Give columns of a catalog table other types, keeping their values and the table's partitions.
 
-    Parquet files hold the type of each column, so the table is written anew and takes the
-    old one's place. A stop before that leaves the old table as it was.
+    Parquet files hold the type of each column, so the table is written anew under another
+    name, and then takes the old one's place.
     """
     table = spark.table(target.ident())
     partitions = [c.name for c in spark.catalog.listColumns(target.ident()) if c.isPartition]
@@ -190,17 +190,18 @@ def retype_columns(spark: SparkSession, target: Target, types: Mapping[str, str]
     rows = table.withColumns({name: named(name).cast(kind) for name, kind in types.items()})
     rows.write.partitionBy(*partitions).saveAsTable(staging)
     _swap_in(spark, staging, target)
+    if partitions:  # some catalogs still look for them in the staged table's folder
+        spark.sql(f"MSCK REPAIR TABLE {target.ident()} DROP PARTITIONS")
+        spark.sql(f"MSCK REPAIR TABLE {target.ident()} ADD PARTITIONS")
 
 
 def _swap_in(spark: SparkSession, staging: str, target: Target) -> None:
-    """Rename a staged table to the target, which is dropped only once it has been moved out of the way."""
-    old = target.ident(f"__old_{uuid.uuid4().hex[:12]}")
-    replaces = spark.catalog.tableExists(target.ident())
-    if replaces:
-        spark.sql(f"ALTER TABLE {target.ident()} RENAME TO {old}")
+    """Drop the target and give a staged table its name.
+
+    A stop in between leaves the rows complete in the staged table.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {target.ident()}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {target.ident()}")
-    if replaces:
-        spark.sql(f"DROP TABLE {old}")
 
 
 def fit_to_table(df: DataFrame, target: Target) -> DataFrame:
@@ -238,6 +239,11 @@ def fit_to_table(df: DataFrame, target: Target) -> DataFrame:
     return df.select(*columns)
 
 
+def is_bad_input(error: Exception) -> bool:
+    """Whether a load failed over what its files hold, and not for lack of a working cluster."""
+    return isinstance(error, ValueError) or "USER_RAISED_EXCEPTION" in str(error)
+
+
 def counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Write a frame and return its number of rows, counted while they are written."""
     seen = Observation()

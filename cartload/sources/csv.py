@@ -291,7 +291,7 @@ def type_rows(
     for c in names:
         text = field_by_name(F.col("_fields"), F.col("_keys"), c)
         t = type_map.get(c)
-        out.append((convert_or_fail(text, t, c) if t else text).alias(c))
+        out.append((convert_or_fail(text, t, c, F.col("_file")) if t else text).alias(c))
     return rows.select(*out)
 
 

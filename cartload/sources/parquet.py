@@ -25,6 +25,11 @@ def scan_parquet(spark: SparkSession, paths: str | Sequence[str], with_source: b
     return df
 
 
+def file_counts(rows: DataFrame) -> DataFrame:
+    """``_file`` and ``_n_data``, the rows of each file of a Parquet scan; only footers are read."""
+    return rows.groupBy(F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("_n_data"))
+
+
 def _as_type(stored: T.DataType, name: str, type_name: str) -> Column:
     """A column converted to a type without changing any value; a number that is not whole fails."""
     value = F.col(f"`{name}`")

@@ -122,7 +122,7 @@ def test_columns_widen_and_names_match_in_any_case(spark, work_dir):
     write_month(root, 1, ["VendorID,airport_fee,note,empty", f'1,2,"{{{keys}}}",', '2,0,5" pipe,'])
     write_month(root, 2, ["VENDORID,AIRPORT_FEE,NOTE,EMPTY", "3,1.75,late,4"])
     found = []
-    for name, order in (("wider_months", (1, 2, 1)), ("wider_months_back", (2, 1)), ("wider_months_at_once", None)):
+    for name, order in (("wider_months", (1, 2)), ("wider_months_again", (1, 2, 1)), ("wider_months_back", (2, 1)), ("wider_months_at_once", None)):
         target = Target(name)
         if order is None:
             table = jobs.backfill_months(spark, root, [(2024, 1), (2024, 2)], target)
@@ -136,4 +136,4 @@ def test_columns_widen_and_names_match_in_any_case(spark, work_dir):
     assert [r[1] for r in found[0]] == [2.0, 0.0, 1.75]
     assert len(found[0][0][2]) == len(keys.replace('""', '"')) + 2
     assert [r[2] for r in found[0][1:]] == ['5" pipe', "late"]
-    assert found[0] == found[1] == found[2]
+    assert all(rows == found[0] for rows in found)

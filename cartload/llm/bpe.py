@@ -12,7 +12,8 @@ The result equals encoding the whole text at once, but no step handles more
 than a leaf or one unbroken run of characters at a time.
 
 Defined results: null is encoded as empty text, which has no tokens. Ids that
-are outside the vocabulary make decoding fail. All other columns are kept.
+are outside the vocabulary make decoding fail. Columns that have the names of new ones
+are replaced; all others are kept.
 """
 
 from __future__ import annotations
@@ -128,6 +129,7 @@ def encode_texts(
     ``intact`` names another new column: whether the ids decode to the text again.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    docs = docs.drop(ids, *([intact] if intact else []))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TreeCodec(ranks.value)
@@ -150,7 +152,7 @@ def encode_texts(
 def decode_ids(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
     """Every row with the bytes of its token ids in place of the ids."""
     ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    rest = [f for f in tokens.schema if f.name != ids]
+    rest = [f for f in tokens.schema if f.name != ids and f.name.lower() != out.lower()]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TreeCodec(ranks.value)

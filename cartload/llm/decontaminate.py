@@ -5,7 +5,9 @@ smallest hash is its fingerprint. Two texts that share a window share its
 fingerprint at the same place in it, so joining the fingerprints of documents
 and benchmark items finds every shared window. Each joined pair carries the
 words around its fingerprint. Comparing those confirms the match word by word
-and extends it to the words of every shared window.
+and extends it to the words of every shared window. Equal surroundings are
+compared once, so a text that repeats itself, such as a grid of zeros, costs no
+more than others.
 
 Only document fingerprints that may be among the items' (``hashset``) leave
 the scan, so a document that shares nothing costs one small row.
@@ -35,6 +37,7 @@ RUN = 5  # words in a fingerprint
 
 _LOWER = bytes(int(b) or 0x20 for b in ALPHANUMERIC)
 _PRINT = "struct<print:bigint,at:int,before:int,words:string>"
+_PLACE = ["print", "words", "before"]  # a fingerprint with its surroundings
 _PRINT_TYPE = pa.struct([("print", pa.int64()), ("at", pa.int32()), ("before", pa.int32()), ("words", pa.string())])
 
 
@@ -148,19 +151,18 @@ def _confirm(window: int, run: int) -> Callable:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep, starts, ends = [], [], []
-            columns = [batch.column(c).to_pylist() for c in ("at", "words", "before", "item_words", "item_before", "n_item")]
-            for i, (at, words, before, item_words, item_before, n_item) in enumerate(zip(*columns)):
+            columns = [batch.column(c).to_pylist() for c in ("words", "before", "item_words", "item_before", "n_item")]
+            for i, (words, before, item_words, item_before, n_item) in enumerate(zip(*columns)):
                 short = n_item < window
                 span = shared_words(words, before, item_words, item_before, n_item if short else run, min(n_item, window))
                 if span:
                     keep.append(i)
-                    starts.append(at + span[0])
-                    ends.append(at + span[1])
+                    starts.append(span[0])
+                    ends.append(span[1])
             kept = batch.take(pa.array(keep, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [kept.column("id"), kept.column("text_hash"), kept.column("item_id"),
-                 pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
-                ["id", "text_hash", "item_id", "start", "end"],
+                [*(kept.column(c) for c in _PLACE), kept.column("item_id"), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())],
+                [*_PLACE, "item_id", "first", "last"],
             )
 
     return confirm
@@ -202,7 +204,7 @@ def find_contamination(
     )
     prints = items.select("item_id", F.col("n_words").alias("n_item"), F.inline("prints")).select(
         "item_id", "n_item", "print", F.col("before").alias("item_before"), F.col("words").alias("item_words")
-    )
+    ).distinct()
     short = [r[0] for r in items.where(f"n_words > 0 AND n_words < {int(window)}").select("n_words").distinct().collect()]
     docs = save_table(
         docs.select(F.col(doc_id).alias("id"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
@@ -211,15 +213,25 @@ def find_contamination(
         ),
         "document-prints",
     )
-    hits = (
-        docs.select("id", "text_hash", F.inline("prints"))
+    found = docs.select("id", "text_hash", F.inline("prints"))
+    # All shared spans around a fingerprint contain it, so together they are one span.
+    shared = (
+        found.select(_PLACE).distinct()
         .join(prints, "print")
-        .select("id", "text_hash", "at", "words", "before", "item_id", "n_item", "item_words", "item_before")
-        .mapInArrow(_confirm(window, run), f"id {id_type}, text_hash bigint, item_id {item_type}, start int, end int")
+        .select(*_PLACE, "item_id", "n_item", "item_words", "item_before")
+        .mapInArrow(
+            _confirm(window, run), f"print bigint, words string, before int, item_id {item_type}, first int, last int"
+        )
+        .groupBy(_PLACE)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.collect_set(F.col("item_id").cast("string")).alias("items"))
+    )
+    hits = (
+        found.join(shared, _PLACE)
         .groupBy(F.col("id").alias("hit_id"), F.col("text_hash").alias("hit_hash"))
         .agg(
-            _covered(F.collect_set(F.struct("start", "end"))).alias("n_hit"),
-            F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
+            _covered(F.collect_set(F.struct((F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last")).alias("end"))))
+            .alias("n_hit"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
     )
     return docs.join(

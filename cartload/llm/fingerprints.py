@@ -78,7 +78,11 @@ def _text(codes: np.ndarray) -> list[str]:
 
 
 def add_fingerprints(docs: DataFrame, text: str = "text", out: str = "fingerprint") -> DataFrame:
-    """Every row with the fingerprint of its whole text in a new column, four hex digits a sample."""
+    """Every row with the fingerprint of its whole text in a new column, four hex digits a sample.
+
+    A column that has the new one's name is replaced.
+    """
+    docs = docs.drop(out)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fingerprint = Fingerprinter()

@@ -24,7 +24,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,7 +154,11 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[np.ndarra
 def train(
     labelled: DataFrame, text: str = "text", language: str = "lang", rows_per_language: int = ROWS_PER_LANGUAGE
 ) -> LanguageModel:
-    """Learn from all rows that have text and a language."""
+    """Learn from the rows that have text and a language.
+
+    Document frequencies use all of them. Weights are learned from a sample of distinct
+    texts, about ``rows_per_language`` of each language and never more than twice as many.
+    """
     labelled = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(text, language)
     sizes = {r[0]: r[1] for r in labelled.groupBy(language).count().collect()}
     if not sizes:
@@ -163,7 +167,9 @@ def train(
     frequencies, n = document_frequencies(labelled, text)
     idf = np.log((1 + n) / (1 + frequencies)) + 1
     shares = F.create_map(*(F.lit(x) for k in languages for x in (k, int(2**20 * rows_per_language / sizes[k]))))
-    sample = labelled.where(F.pmod(F.xxhash64(text), F.lit(2**20)) < shares[F.col(language)])
+    sample = labelled.where(F.pmod(F.xxhash64(text), F.lit(2**20)) < shares[F.col(language)]).dropDuplicates([text, language])
+    place = F.row_number().over(Window.partitionBy(language).orderBy(F.xxhash64(text)))
+    sample = sample.withColumn("place", place).where(F.col("place") <= 2 * rows_per_language).select(text, language)
     rows, classes = [], []
     for value, name in sample.orderBy(F.xxhash64(text)).toLocalIterator():
         rows.append(_tf_idf(value, idf))
@@ -177,8 +183,12 @@ def train(
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Every row with its most likely language and that language's probability (lang_pred, score)."""
+    """Every row with its most likely language and that language's probability (lang_pred, score).
+
+    Columns of these names are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop("lang_pred", "score")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value

@@ -6,12 +6,14 @@ table of sentences known from licences. What remains of a document is the
 sequence of its known sentences' names. Ordered rules then read that sequence:
 each names a licence and the sentences it consists of. A rule takes what it
 matches out of the sequence, so a later, more general rule cannot claim it
-again. All of it is column expressions in one pass over the texts, without a
+again. "All rights reserved" only counts where no licence is found, as it often
+stands beside the copyright line of one. All of it is column expressions in one pass over the texts, without a
 shuffle.
 
 Defined results: null and empty texts have no licence. A sentence that speaks
 of a licence but is not in the table is counted in ``n_unknown``. A licence
-found repeatedly is listed once. Other columns are kept.
+found repeatedly is listed once. Columns that have the names of new ones are
+replaced; all others are kept.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartload.llm.rows import unused_name
+
 # Names and texts of known licence sentences, without case, punctuation and white space differences.
 SENTENCES = {
     "released-mit": "Released under the MIT License.",
@@ -137,11 +141,49 @@ RULES = (
     ("CC0-1.0", ("cc0",)),
     ("All-rights-reserved", ("all-rights",)),
 )
+# Short notices that name a licence, for the names that licences go by.
+NOTICES = (
+    "Licensed under the {}.", "Released under the {}.", "Distributed under the {}.", "Available under the {}.",
+    "This project is licensed under the {}.", "This work is licensed under a {}.", "This work is licensed under the {}.",
+    "This software is licensed under the {}.",
+    "This project is licensed under the {} - see the LICENSE file for details.",
+    "This project is licensed under the {} - see the LICENSE.md file for details.",
+    "This project is licensed under the {} - see the [LICENSE](LICENSE) file for details.",
+    "This project is licensed under the {} - see the [LICENSE.md](LICENSE.md) file for details.",
+)
+LICENSE_NAMES = {
+    "MIT License": "MIT",
+    "Apache License 2.0": "Apache-2.0",
+    "Apache License, Version 2.0": "Apache-2.0",
+    "Apache 2.0 License": "Apache-2.0",
+    "BSD 3-Clause License": "BSD-3-Clause",
+    "BSD 2-Clause License": "BSD-2-Clause",
+    "GNU General Public License v3.0": "GPL-3.0-only",
+    "GNU General Public License v2.0": "GPL-2.0-only",
+    "GNU Lesser General Public License v3.0": "LGPL-3.0-only",
+    "GNU Affero General Public License v3.0": "AGPL-3.0-only",
+    "Mozilla Public License 2.0": "MPL-2.0",
+    "ISC License": "ISC",
+    "Creative Commons Attribution 4.0 International License": "CC-BY-4.0",
+    "Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+    "Creative Commons Attribution-NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+    "Creative Commons Attribution-NoDerivatives 4.0 International License": "CC-BY-ND-4.0",
+}
+ALL_RIGHTS = "All-rights-reserved"
+
+
+def _named_licenses() -> dict[str, str]:
+    """Sentences that name a licence or its SPDX identifier, under names that tell the licence."""
+    named = {f"SPDX-License-Identifier: {name}": name for name, _ in RULES if name != ALL_RIGHTS}
+    named |= {notice.format(name): spdx for name, spdx in LICENSE_NAMES.items() for notice in NOTICES}
+    return {sentence: f"names-{spdx}" for sentence, spdx in named.items()}
+
+
 # A star at the very start of a line is a list item, unless the text has block comments.
 _COMMENT_MARK = r"(?m)^(?:[ \t]+\*+(?!\S)|[ \t]*(?:/\*+|//+|#+|;+|%+|<!--|--(?=\s)))"
 _BLOCK_COMMENT_MARK = r"(?m)^[ \t]*(?:\*+(?!\S)|/\*+|//+|#+|;+|%+|<!--|--(?=\s))"
 # A sentence ends after its mark, after a colon before a capital, and at a line break before a capital or a list item.
-# A line that ends in one of these words goes on in the next, whatever that starts with.
+# An SPDX line is a sentence. A line that ends in one of these words goes on in the next, whatever that starts with.
 _GOES_ON = (
     r"\b(?:the|an?|of|to|and|or|in|by|under|with|this|the (?:MIT|Apache|GNU|ISC|Mozilla)|Free|Free Software|"
     r"Lesser|Affero|General|Public|Source|Source Code)"
@@ -149,6 +191,7 @@ _GOES_ON = (
 _SENTENCE_END = (
     r"(?<=[.!?])\s+(?!\d)|(?<=:)\s+(?=[A-Z][a-z])|\n\s*(?=\d+[.)]\s|[*-]\s)|\n\s*\n"
     rf"|\n(?<!{_GOES_ON}[ \t\r]{{0,2}}\n)\s*(?=[A-Z][a-z])"
+    r"|\n(?<=SPDX-License-Identifier:[^\n]{1,60}\n)"
 )
 
 
@@ -168,8 +211,13 @@ def find_licenses(
     rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES,
 ) -> DataFrame:
     """Every row with its licences, the known licence sentences in order, and how many are unknown."""
-    spark = docs.sparkSession
-    lines = spark.createDataFrame(list(sentences.items()), "name string, sentence string")
+    spark, work = docs.sparkSession, unused_name(docs, "license_entries")
+    notices = {} if sentences is not SENTENCES else _named_licenses()
+    if notices:
+        rules = (*rules, *((name.removeprefix("names-"), (name,)) for name in sorted(set(notices.values()))))
+    lines = spark.createDataFrame(
+        [*((name, sentence) for sentence, name in notices.items()), *sentences.items()], "name string, sentence string"
+    )
     known = {r["key"]: r["name"] for r in lines.select("name", _squeezed(normalised(F.col("sentence"))).alias("key")).collect()}
     table = F.create_map(*(F.lit(x) for item in known.items() for x in item))
     plain = F.coalesce(F.col(text), F.lit(""))
@@ -199,15 +247,16 @@ def find_licenses(
                 F.array_union(acc["found"], F.array(rule["license"])).alias("found"),
             ),
         ).otherwise(acc),
-        lambda acc: acc["found"],
+        lambda acc: F.when(F.size(acc["found"]) > 1, F.array_remove(acc["found"], ALL_RIGHTS)).otherwise(acc["found"]),
     )
-    unnamed = F.filter("license_entries", lambda e: e["name"].isNull() & e["key"].rlike("licen[sc]e"))
+    unnamed = F.filter(F.col(work), lambda e: e["name"].isNull() & e["key"].rlike("licen[sc]e"))
     return (
-        docs.withColumn("license_entries", entries)
-        .withColumn("license_sentences", F.filter(F.transform("license_entries", lambda e: e["name"]), lambda n: n.isNotNull()))
+        docs.drop("license_sentences", "n_unknown", "licenses")
+        .withColumn(work, entries)
+        .withColumn("license_sentences", F.filter(F.transform(work, lambda e: e["name"]), lambda n: n.isNotNull()))
         .withColumn("n_unknown", F.size(unnamed))
         .withColumn("licenses", F.when(F.size("license_sentences") > 0, read).otherwise(F.array().cast("array<string>")))
-        .drop("license_entries")
+        .drop(work)
     )
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from cartload.llm.components import connected_components
 from cartload.llm.hashset import contains, hash_set
-from cartload.llm.rows import in_small_batches, without_rows
+from cartload.llm.rows import in_small_batches, put_back, set_aside, without_rows
 from cartload.llm.words import NON_SPACE, WordHasher, shingles
 from cartload.session import save_table
 
@@ -391,6 +391,11 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     Rows without shingles are kept. Of repeated rows, equal in id and text, one stays.
     """
+    used = ("doc_id", "text")
+    return put_back(_one_of_each(set_aside(docs, *used), words, percent), docs, *used)
+
+
+def _one_of_each(docs: DataFrame, words: int, percent: int) -> DataFrame:
     found = save_table(near_duplicates(docs, words, percent).where("component IS NOT NULL"), "near-found")
     # Only rows with the smallest id can stay, so a large group is never gathered by its number.
     smallest = F.col("doc_id").eqNullSafe(F.col("component_id"))

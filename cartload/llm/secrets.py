@@ -6,13 +6,15 @@ token (``assign``), cloud access keys (``access``) and long hexadecimal strings
 characters per token under a public BPE vocabulary. Words and names take few
 tokens for their length. Random strings take many, and are reported as
 ``random``. Strings that are random by nature but no secret are left out:
-UUIDs, digests named as such, plain numbers and parts of URLs or paths. So are
-names made of words, such as MAX_POOL_SIZE, which take many tokens only for
-their capitals. Strings of fewer than ``MIN_RANDOM_CHARS`` characters are too
-short to tell and are not measured.
+UUIDs, digests named as such, plain numbers and data written in base64, such as
+images. So are names made of words, numbers and times, such as MAX_POOL_SIZE, which
+take many tokens only for their capitals and digits. Strings of fewer than
+``MIN_RANDOM_CHARS`` characters are too short to tell and are not measured. In a URL,
+the parts between slashes and the like are measured one by one, and so is a password
+before its host, from ``MIN_PASSWORD_CHARS`` characters on.
 
 Spans count code points; the end is exclusive. Defined results: null and empty
-texts have no spans. All other columns are kept.
+texts have no spans. A column named ``secrets`` is replaced; all others are kept.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from cartload.llm.rows import in_small_batches
 
 KINDS = ("assign", "access", "hex", "random")
 MIN_RANDOM_CHARS = 20
+MIN_PASSWORD_CHARS = 8
 MAX_CHARS_PER_TOKEN = 1.9
 MIN_LETTERS_PER_TOKEN = 2.5  # of words in lower case; random letters stay below
 
@@ -41,11 +44,15 @@ _ASSIGN_NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _DENSE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM_CHARS},}}")
+_LONG_WORD = re.compile(rf"\S{{{MIN_RANDOM_CHARS},}}")
 _IDENTIFIER = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9_+/=-]+")
 _DIGIT = re.compile(r"[0-9]")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _DIGEST_NAME = re.compile(r"(md5|sha-?(1|224|256|384|512)|blake[23][bs]?|crc32|etag|commit|checksum|digest)\W{0,3}$", re.I)
-_URL_START = re.compile(r"(://|www\.)\S*$")
+_URL = re.compile(r"://|www\.")
+_URL_PASSWORD = re.compile(r"://[^\s/:@?#]*:([^\s/@?#]+)@")
+_URL_PART = re.compile(rf"[A-Za-z0-9_-]{{{MIN_RANDOM_CHARS},}}")
+_TIME = re.compile(r"\d+(T\d+Z?)?")
 
 Span = tuple[int, int, str]
 
@@ -63,28 +70,46 @@ def known_shapes(text: str) -> list[Span]:
 
 
 def made_of_words(name: str, codec: TreeCodec) -> bool:
-    """Whether a string without digits consists of words, joined by signs or capitals."""
-    if _DIGIT.search(name):
-        return False
-    parts = _NAME_PART.findall(name)
+    """Whether a string consists of words, joined by signs or capitals, and of numbers and times between signs."""
+    words = [part for part in re.split(r"[+/_=-]+", name) if not _TIME.fullmatch(part)]
+    if not words or any(map(_DIGIT.search, words)):
+        return not words
+    parts = _NAME_PART.findall("_".join(words))
     return sum(map(len, parts)) > MIN_LETTERS_PER_TOKEN * len(codec.encode("".join(f" {p.lower()}" for p in parts)))
 
 
 def random_strings(text: str, known: list[Span], codec: TreeCodec) -> list[Span]:
-    """Long strings of few characters per token that are no identifiers and lie outside the known spans."""
+    """Strings of few characters per token that are no identifiers and lie outside the known spans."""
     found = []
-    for m in _DENSE.finditer(text):
-        start, end = m.span()
-        before = text[max(0, start - 200):start]
+
+    def measure(start: int, end: int) -> None:
+        value = text[start:end]
         if (
-            any(a < end and start < b for a, b, _ in known)
-            or _IDENTIFIER.fullmatch(m[0])
-            or _DIGEST_NAME.search(before)
-            or _URL_START.search(before)
+            not any(a < end and start < b for a, b, _ in known)
+            and not _IDENTIFIER.fullmatch(value)
+            and end - start < MAX_CHARS_PER_TOKEN * len(codec.encode(value))
+            and not made_of_words(value, codec)
         ):
-            continue
-        if end - start < MAX_CHARS_PER_TOKEN * len(codec.encode(m[0])) and not made_of_words(m[0], codec):
             found.append((start, end, "random"))
+
+    for word in _LONG_WORD.finditer(text):
+        first, last = word.span()
+        url = _URL.search(text, first, last)
+        inside = url.end() if url else last
+        for m in _DENSE.finditer(text, first, last):
+            start, end = m.span()
+            if start >= inside:
+                break
+            if not _DIGEST_NAME.search(text[max(0, start - 30):start]) and not text.endswith("base64,", 0, start):
+                measure(start, end)
+        if not url:
+            continue
+        password = _URL_PASSWORD.search(text, first, last)
+        if password and len(password[1]) >= MIN_PASSWORD_CHARS:
+            measure(*password.span(1))
+            inside = password.end()
+        for m in _URL_PART.finditer(text, inside, last):
+            measure(*m.span())
     return found
 
 
@@ -105,6 +130,7 @@ def scan_secrets(docs: DataFrame, ranks_path: str, text: str = "text", mark: str
     still count in the text as it was.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    docs = docs.drop("secrets")
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

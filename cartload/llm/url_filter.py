@@ -127,6 +127,7 @@ def judge_urls(
 
     ``bad`` is true or false for labelled pages and null for all others.
     """
+    pages = pages.drop(*({"rule", "verdict", "bad_bound"} - {url, bad}))
     host, path = url_parts(F.col(url))
     pages = pages.withColumns({"host": host, "path": path})
     name, verdict = longest_rule(F.col("host"), F.col("path"), rules)

@@ -3,14 +3,15 @@
 Each paragraph earns points for its length and its commas, discounted by the
 share of its text inside links. Its container gets them in full, elements
 further up get less. The best container wins; with it come the article it
-stands in, or else those siblings that also hold running text. Elements that
+stands in, and those siblings that also hold running text. Elements that
 say what they are (menus, adverts, notices, forms, comments, ...) are left out
 before scoring. A class, an id or a form tag does not count if an article or
 most of the running text is inside, as layout wrappers carry such names too.
 Lists that consist of links are left out unless they stand in the article.
 
 Defined results: null, empty and text-free pages give an empty text. Unclosed,
-crossed and unknown tags are accepted. All other columns are kept.
+crossed and unknown tags are accepted. A column that has the name of the new one is
+replaced; all others are kept.
 """
 
 from __future__ import annotations
@@ -51,16 +52,20 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ARTICLES = frozenset(("article", "main"))
 _WHOLE = frozenset(("#", "html", "body"))
 _LONG = 1000  # characters that no advert or notice has
-# Names such as has-sidebar or comments-open tell of the page's layout or state.
-_BEFORE, _AFTER = r"(?<![^\s_-])(?<!has[_-])(?<!no[_-])(?<!with[_-])(?<!without[_-])", r"(?![^\s_-])(?![_-](open|closed)\b)"
-_BOILERPLATE = re.compile(
-    _BEFORE + r"(ads?|adverts?|advertisement|adsense|adbox|sponsor(ed)?|promo(tion)?s?|banner|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|side-?bar|footer|site-?header|page-?header|masthead|top-?bar|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
-    r"newsletter|subscribe|subscription|signup|login|share|sharing|social|related|recommend(ed|ations)?|widget|"
-    r"respond|pagination|pager|toolbar|skip-?link|copyright|search)" + _AFTER,
-    re.IGNORECASE,
+# A class or an id names boilerplate if all parts of it do, such as those of cookie-notice; the second set alone does not.
+_BOILERPLATE = frozenset(
+    "ad ads advert adverts advertisement adsense adbox sponsor sponsored promo promos promotion promotions banner menu nav navbar "
+    "navigation breadcrumb breadcrumbs sidebar footer masthead topbar cookie cookies consent gdpr notice alert popup modal overlay "
+    "newsletter subscribe subscription signup login share sharing social related recommend recommended recommendations widget "
+    "respond pagination pager toolbar skiplink copyright search".split()
 )
-_COMMENTS = re.compile(_BEFORE + r"(comment-?list|comments?|replies|reply|disqus)" + _AFTER, re.IGNORECASE)
+_COMMENTS = frozenset("comment comments commentlist replies reply disqus".split())
+_NEUTRAL = frozenset(
+    "area articles bar block bottom box buttons container content elementor entry footer form global group header icons inline inner item "
+    "items left links list main mobile outer page panel posts primary right row secondary section site slot stories thread top unit wp "
+    "wrap wrapper".split()
+)
+_JOINED = re.compile(r"(site|page)[_-]?header|(side|top)[_-]bar|skip[_-]link")
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 
 
@@ -118,15 +123,22 @@ class _Page(HTMLParser):
         )
 
     def _words(self, tag: str, attrs: dict[str, str | None]) -> set[str]:
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        if tag in ("html", "body", "header"):
+        """What an element's names say it is, if that is boilerplate. Names of inline elements say nothing."""
+        if tag in ("html", "body", "header") or tag not in _BLOCK:
             return set()
-        found = {m[0].lower() for m in _COMMENTS.finditer(names)}
-        words = {"comments"} if found - (set() if tag in _ARTICLES else {"reply"}) else set()
-        if tag not in _ARTICLES:
-            words |= {m[0].lower() for m in _BOILERPLATE.finditer(names)}
-            if tag == "form" or (attrs.get("role") or "").lower() == "form":
-                words.add("form")
+        words = set()
+        for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split():
+            joined = _JOINED.sub(lambda m: "masthead" if "header" in m[0] else re.sub("[_-]", "", m[0]), name)
+            parts = {part for part in re.split(r"[_-]+|(?<=[a-z])\d+", joined) if part and not part.isdigit()}
+            if parts <= _BOILERPLATE | _COMMENTS | _NEUTRAL:
+                words |= parts - _NEUTRAL
+        comments = words & _COMMENTS
+        if tag in _ARTICLES:
+            return {"comments"} if comments - {"reply"} else set()
+        if comments:
+            words = words - _COMMENTS | {"comments"}
+        if tag == "form" or (attrs.get("role") or "").lower() == "form":
+            words.add("form")
         return words
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -275,14 +287,20 @@ def main_text(html: str) -> str:
 def _with_siblings(
     best: int, shared_name: list, tags: list, parents: list, scores: list, chars: list, link_chars: list
 ) -> set[int]:
-    """The best container's article, or else the container and those siblings that hold running text.
+    """The best container's article and those beside it, or else the container and its siblings, if they hold running text.
 
     If the container is one of many blocks of a name, the element around them that holds most of the text replaces it.
     """
     node = best
     while node:
         if tags[node] in _ARTICLES:
-            return {node}
+            own = chars[node] - link_chars[node]
+            return {node} | {
+                i
+                for i in range(1, len(tags))
+                if parents[i] == parents[node] and tags[i] in _ARTICLES
+                and link_chars[i] < 0.3 * chars[i] and chars[i] - link_chars[i] >= 0.2 * own
+            }
         node = parents[node]
     if shared_name[best]:
         while best and (shared_name[best] or 4 * (chars[best] - link_chars[best]) < 3 * (chars[0] - link_chars[0])):
@@ -301,7 +319,7 @@ def _with_siblings(
 
 def extract_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
     """Every row with the main text of its page in place of the HTML."""
-    rest = [f for f in pages.schema if f.name != html]
+    rest = [f for f in pages.schema if f.name != html and f.name.lower() != text.lower()]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -46,6 +46,15 @@ def test_odd_rows(spark, window, run):
     assert sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in found) == expected
 
 
+def test_repetitive_texts_match_as_others_do(spark):
+    texts = {1: "0 " * 8000, 2: "1 " + "0 " * 8000 + "2", 3: "0 1 " * 3000, 4: "x " + "0 " * 9 + "x"}
+    items = [(1, "0 " * 2000), (2, "1 0 " * 500), (3, "5 " + "0 " * 20)]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    rows = find_contamination(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    found = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in rows}
+    assert found == {1: (8000, 8000, ["1", "3"]), 2: (8002, 8000, ["1", "3"]), 3: (6000, 6000, ["2"]), 4: (11, 0, [])}
+
+
 def test_empty_tables(spark, documents, no_documents, small_tables):
     items = spark.read.parquet(f"{small_tables}/benchmark.parquet")
     assert find_contamination(no_documents, items).count() == 0

@@ -58,3 +58,22 @@ def test_headers_in_source_comments(spark):
                 rows.append((name, "\n".join([first, *((mark + line).rstrip() for line in lines), last])))
     found = find_licenses(spark.createDataFrame(rows, "name string, text string")).collect()
     assert [(r["name"], r["text"]) for r in found if r["licenses"] != [r["name"]] or r["n_unknown"]] == []
+
+
+def test_short_notices(spark):
+    notices = {
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": ["MIT"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Read on. Licensed under the Apache License 2.0.": ["Apache-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Copyright (c) 2020, Some Body. All rights reserved.\n\n" + " ".join(
+            SENTENCES[n] for n in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")
+        ): ["BSD-3-Clause"],
+        "Copyright 2020. All rights reserved.": ["All-rights-reserved"],
+    }
+    docs = spark.createDataFrame([(t, "mine", 7) for t in notices], "text string, license_entries string, Licenses int")
+    found = find_licenses(docs).collect()
+    assert {r["text"]: r["licenses"] for r in found} == notices
+    assert {r["license_entries"] for r in found} == {"mine"}

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES, drop_benchmark_passages, drop_near_duplicates, redact_secrets, run
 from tests.llm.plain import components, contamination
 
@@ -37,3 +39,14 @@ def test_redacted_documents_stay(spark, documents, ranks_path):
     first, second = sorted(redact_secrets(spark, docs, "").collect(), key=lambda r: r["doc_id"])
     assert first["text"] == 'the [secret]" is made up for this test' and first["n_chars"] == len(first["text"])
     assert second["text"] is None and second["n_chars"] is None
+
+
+def test_columns_named_like_those_of_a_stage_stay(spark, documents, small_tables, ranks_path):
+    names = ["secrets", "token_ids", "intact", "score", "lang_pred", "text_hash", "component", "a.b", "other_columns", "_id", "place", "id"]
+    docs = documents.withColumns({name: F.lit(name) for name in names})
+    for name, stage in STAGES:
+        found = stage(spark, docs, small_tables)
+        if name != "tokens":
+            assert found.columns == docs.columns
+            assert found.select(*(F.col(f"`{n}`") for n in names)).distinct().collect() == [tuple(names)]
+        assert found.count() > 0

@@ -50,11 +50,23 @@ def test_random_strings_stand_out(ranks_path):
     assert random_strings(f"é {made_up}.", [], codec) == [(2, 2 + len(made_up), "random")]
     for harmless in (
         "internationalisation-of-configuration", "123e4567-e89b-12d3-a456-426614174000", "4111111111111111111111111",
-        f"https://example.com/a/{made_up}", f"sha256: {made_up}", "a" * 500,
+        f"sha256: {made_up}", "a" * 500, f"data:image/png;base64,{made_up}{made_up}", "2024-01-02T10-11-12_run_0001_model",
+        "https://example.com/2024/01/the-long-way-home-from-the-market?page=2", "https://user:password@example.com/",
     ):
         assert random_strings(harmless, [], codec) == []
 
 
+def test_secrets_in_urls(ranks_path):
+    codec = TreeCodec(read_ranks(ranks_path))
+    made_up = "kJ8vQ2xZr7Lw9TbN4mYc6PdF"
+    for before, value, after in (
+        ("postgres://user:", "x7Kq9Zr2Lw", "@db:5432/orders"), ("https://hooks.example.com/services/T0/", made_up, "."),
+        ("https://example.com/" + "a/" * 400, made_up, "?b=1"), ("see www.example.com/?key=", made_up, "&a=b"),
+    ):
+        at = len(before)
+        assert random_strings(before + value + after, [], codec) == [(at, at + len(value), "random")]
+
+
 def test_random_letters_stand_out_from_names(ranks_path):
     codec, rng = TreeCodec(read_ranks(ranks_path)), random.Random(8)
     for letters in (string.ascii_letters, string.ascii_uppercase, string.ascii_letters + "_-"):
@@ -74,3 +86,4 @@ def test_redaction_and_odd_rows(spark, ranks_path, no_documents):
     assert [len(r["secrets"]) for r in found] == [0, 0, 1, 1, 1] and found[0]["kind"] == "n"
     assert redact("abcdef", [(1, 3, "a"), (2, 4, "b"), (4, 5, "c")], "-") == "a--f"
     assert scan_secrets(no_documents, ranks_path).count() == 0
+    assert scan_secrets(docs.withColumnRenamed("kind", "Secrets"), ranks_path).columns == ["doc_id", "text", "secrets"]

@@ -50,3 +50,12 @@ def test_reputation_shrinks_towards_the_surroundings(spark):
     assert found["a.bad.com"]["bad_bound"] > 0.7 and found["new.bad.com"]["bad_mean"] > 0.7
     assert 0.1 < found["few.good.com"]["bad_mean"] < 0.9  # one label says little
     assert found["big.good.com"]["bad_mean"] < 0.1 and all(0 <= r["bad_bound"] <= r["bad_mean"] for r in found.values())
+
+
+def test_a_host_of_bad_pages_is_blocked_and_its_neighbours_are_not(spark):
+    hosts = {"bad.one.org": 0.9, "good.one.org": 0.02, "a.two.com": 0.05, "b.two.com": 0.0, "c.three.com": 0.1}
+    rows = [(f"http://{host}/{i}", i < 100 * share, "old") for host, share in hosts.items() for i in range(100)]
+    rows += [("http://bad.one.org/new", None, "old"), ("http://new.two.com/", None, "old")]
+    found = judge_urls(spark.createDataFrame(rows, "url string, bad boolean, bad_bound string")).select("host", "verdict").distinct()
+    blocked = {"bad.one.org"}
+    assert {tuple(r) for r in found.collect()} == {(h, "block" if h in blocked else "allow") for h in [*hosts, "new.two.com"]}

@@ -41,6 +41,21 @@ def test_layout_names_do_not_hide_the_article(page):
     assert main_text(f"<body>{page}</body>") == TEXT
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<p>Open the <span class='menu'>File</span> menu, then <a class='share' href=x>share</a> it.</p>", "Open the File menu, then share it."),
+    ("<div class='cookie-recipe'><p>Mix flour, sugar and butter.</p></div><p id='share-price'>It rose, then fell.</p>",
+     "Mix flour, sugar and butter.\nIt rose, then fell."),
+])
+def test_words_of_the_article_stay(page, text):
+    assert main_text(f"<article>{BODY}{page}</article>") == f"{TEXT}\n{text}"
+
+
+def test_articles_side_by_side_stay():
+    second = "<article><h2>More</h2><p>A shorter, second article.</p></article>"
+    teaser = "<article><h2><a href=/x>Read this, too</a></h2></article>"
+    assert main_text(f"<main-page><div><article>{BODY}</article>{second}{teaser}</div></main-page>") == f"{TEXT}\nMore\nA shorter, second article."
+
+
 def test_text_beside_articles():
     assert main_text("<div class=ad><p>Buy, buy, buy, and buy more.</p></div><article><p>So short.</p></article>") == "So short."
     long = "A sentence, of some words. " * 60
@@ -75,6 +90,11 @@ def test_pages_keep_their_whole_article(spark, tables):
         assert "©" not in r["text"]
 
 
+def test_a_column_named_like_the_text_is_replaced(spark):
+    pages = spark.createDataFrame([("old", "<p>new")], "Text string, html string")
+    assert [tuple(r) for r in extract_text(pages).collect()] == [("new",)]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "k"), (1, "", "k"), (None, "<p></p>", "k"), (2, "<p>x", None), (2, "<p>x", None)]
     found = extract_text(spark.createDataFrame(rows, "page_id int, html string, tags string"))

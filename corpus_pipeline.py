@@ -15,7 +15,7 @@ from cartload.llm.bpe import default_ranks, encode_texts
 from cartload.llm.decontaminate import WINDOW, find_contamination
 from cartload.llm.language import UNKNOWN, identify, train
 from cartload.llm.near_duplicates import keep_one_of_each
-from cartload.llm.rows import without_rows
+from cartload.llm.rows import put_back, set_aside, without_rows
 from cartload.llm.secrets import scan_secrets
 from cartload.session import save_table
 
@@ -27,8 +27,8 @@ WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text is in a language that the labelled documents teach."""
-    found = identify(docs, train(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
+    found = identify(set_aside(docs, "text"), train(docs))
+    return put_back(found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)), docs, "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,13 +48,15 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a mark in place of each secret."""
-    found = scan_secrets(docs, default_ranks(), mark=SECRET_MARK)
+    used = ("text", "n_chars")
+    found = scan_secrets(set_aside(docs, *used), default_ranks(), mark=SECRET_MARK)
     length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return found.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return put_back(found.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)), docs, *used)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
+    docs = docs.select("doc_id", "lang", "source", "text")
     return encode_texts(docs, default_ranks(), intact="intact").select(
         "doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "intact"
     )

@@ -1,8 +1,9 @@
 """Streaming loaders: monthly CSV files, raw CSV validation and text drop folders.
 
-Files are picked up by Spark's file stream source (each file once, tracked
+CSV files are picked up by Spark's file stream source (each file once, tracked
 in the checkpoint); each micro-batch is then processed with the batch
-operators and written exactly once into its own partition.
+operators and written exactly once into its own partition. Text folders are
+listed anew by each run, as they may hold files that the source overlooks.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cartload.operators.validate import judge_lines
 from cartload.schemas import YELLOW_COLUMNS, YELLOW_TYPE_MAP
-from cartload.sinks.tables import Target, fit_to_table, read_table, text_columns
+from cartload.session import read_if_there
+from cartload.sinks.tables import Target, counted, fit_to_table, read_table, text_columns
 from cartload.sources.csv import infer_unlisted_columns, lines_from_tagged, physical_lines, tag_text, type_rows
-from cartload.sources.files import decode_utf8, list_entries, read_contents
+from cartload.sources.files import decode_utf8, folders_below, list_entries, read_contents
 from cartload.streaming.batches import earlier_batches, run_to_end, write_batch
 
 
@@ -145,53 +147,33 @@ def validated_table(spark: SparkSession, good: str, bad: str) -> DataFrame:
 # --------------------------------------------------------------- text folders
 
 
-def text_folder_stream(
+def add_text_files(
     spark: SparkSession,
     root: str,
     out: str,
     quarantine: str,
     checkpoint: str,
     skip_name: str = "list_files.py",
-) -> None:
-    """Add each new regular file of the drop folders to a table, exactly once.
-
-    The file stream reports the folders that received visible files; each
-    such folder is then listed in full (empty and hidden files too), files
-    not yet recorded are decoded and appended, and undecodable ones are
-    also written to the quarantine.
+) -> int:
+    """Add each new regular file below ``root`` to a table, exactly once; returns how many were new.
+
+    Spark's file stream overlooks empty and hidden files, so each run lists the
+    folders itself and takes what the table does not hold yet. A run writes its own
+    ``batch_id`` partition and then notes in ``checkpoint`` that it is finished; the
+    run after a stopped one writes the same partition anew. Undecodable files
+    are also written to the quarantine.
     """
     schema = "dir_path string, name string, content string, utf8_ok boolean"
-    prefix = root.rstrip("/") + "/"
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        s = df.sparkSession
-        folders = [r[0] for r in df.select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1)).distinct().collect()]
-        if not folders:
-            write_batch(s.createDataFrame([], schema), out, batch_id)
-            return
-        entries = list_entries(s, folders).where(~F.col("is_dir") & (F.col("name") != skip_name))
-        entries = entries.withColumn("dir_path", F.expr(f"substring(dir_path, instr(dir_path, '{prefix}') + {len(prefix)})"))
-        seen = earlier_batches(s, out, batch_id, schema).select("dir_path", "name")
-        fresh = entries.join(seen, ["dir_path", "name"], "left_anti")
-        text, ok = decode_utf8()
-        rows = fresh.join(read_contents(s, fresh), "path", "left").select(
-            "dir_path", "name", text.alias("content"), ok.alias("utf8_ok")
-        )
-        rows = _materialise(rows, f"{out}_scratch/batch_id={batch_id}")
-        write_batch(rows, out, batch_id)
-        write_batch(rows.where(~F.col("utf8_ok")).select("dir_path", "name"), quarantine, batch_id)
-
-    stream = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 2000)
-        .load(root)
-        .select("path")
-    )
-    run_to_end(
-        lambda: stream.writeStream.foreachBatch(batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    last = read_if_there(spark, checkpoint, "batch_id bigint").agg(F.max("batch_id")).first()[0]
+    batch_id = 0 if last is None else last + 1
+    entries = list_entries(spark, folders_below(spark, root)).where(~F.col("is_dir") & (F.col("name") != skip_name))
+    seen = earlier_batches(spark, out, batch_id, schema).select("dir_path", "name")
+    text, ok = decode_utf8()
+    fresh = read_contents(entries.join(seen, ["dir_path", "name"], "left_anti"))
+    rows = fresh.select("dir_path", "name", text.alias("content"), ok.alias("utf8_ok"))
+    n_rows = counted(rows, lambda new: write_batch(new, out, batch_id))
+    added = spark.read.schema(schema).parquet(f"{out}/batch_id={batch_id}")
+    write_batch(added.where(~F.col("utf8_ok")).select("dir_path", "name"), quarantine, batch_id)
+    if n_rows:
+        spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write.mode("append").parquet(checkpoint)
+    return n_rows

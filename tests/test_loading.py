@@ -195,3 +195,25 @@ def test_folder_listing_keeps_hidden_empty_and_subfolders(spark, folder):
     assert scan_text_folder(spark, [d]).count() == 0
     os.remove(f"{d}/bad.txt")
     assert {r["name"] for r in scan_text_folder(spark, [d]).collect()} == {"a.txt"}
+
+
+def test_text_folders_are_taken_in_once(spark, folder):
+    from cartload.streaming.loads import add_text_files
+
+    # Made-up drops: a folder of hidden and empty files only, and one that grows.
+    paths = [f"{folder}/{p}" for p in ("in", "out", "quarantine", "checkpoint")]
+    os.makedirs(f"{paths[0]}/a/hidden")
+    _write(f"{paths[0]}/a/hidden/.keep", "")
+    _write(f"{paths[0]}/a/hidden/_note", "n")
+    _write(f"{paths[0]}/top.txt", "t")
+    assert add_text_files(spark, *paths) == 3
+    assert add_text_files(spark, *paths) == 0
+    with open(f"{paths[0]}/a/bad.txt", "wb") as fh:
+        fh.write(b"\xff")
+    spark.createDataFrame([("a", "bad.txt", "half", True)], "dir_path string, name string, content string, utf8_ok boolean").write.parquet(
+        f"{paths[1]}/batch_id=1", mode="overwrite"
+    )  # left by a run that stopped
+    assert add_text_files(spark, *paths) == 1
+    got = {tuple(r)[:4] for r in spark.read.parquet(paths[1]).collect()}
+    assert got == {("a/hidden", ".keep", "", True), ("a/hidden", "_note", "n", True), ("", "top.txt", "t", True), ("a", "bad.txt", None, False)}
+    assert [r["name"] for r in spark.read.parquet(paths[2]).collect()] == ["bad.txt"]

@@ -27,6 +27,7 @@ from cartload.llm.rows import in_small_batches
 from cartload.llm.words import ALPHANUMERIC, WordHasher
 
 SAMPLES = 128
+SLICE_BYTES = 64 * 1024 * 1024  # of text in one task
 _DRAWS = 2**16  # rows in the table that words pick their random numbers from
 
 
@@ -125,9 +126,12 @@ def compare_with_next(docs: DataFrame, slices: int | None = None) -> DataFrame:
     their text; rows without an id come first.
 
     Texts are shuffled once, into slices of neighbouring ids. Every slice also
-    gets the document after its last one.
+    gets the document after its last one. Each slice is a task of its own; unless
+    their number is given, there are enough for slices of about ``SLICE_BYTES``.
     """
-    slices = slices or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if slices is None:
+        n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        slices = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // SLICE_BYTES))
     docs = in_small_batches(docs).select("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("key"), "text")
     bounds, first = _slices(docs, slices)
 
@@ -180,7 +184,7 @@ def compare_with_next(docs: DataFrame, slices: int | None = None) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
         docs.mapInArrow(deal, f"doc_id {id_type}, key bigint, text string, slice bigint, ahead boolean")
-        .repartition("slice")
+        .repartitionById(len(bounds) + 1, F.col("slice").cast("int"))
         .sortWithinPartitions("slice", "ahead", "key", F.xxhash64("text"))
         .mapInArrow(
             compare,

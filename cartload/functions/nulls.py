@@ -46,5 +46,4 @@ def null_if_token(c: Column, tokens=NA_TOKENS) -> Column:
 
 def null_tokens_in_array(arr: Column, tokens=NA_TOKENS) -> Column:
     """Replace every token element of a string array by NULL."""
-    toks = F.array(*[F.lit(t) for t in tokens])
-    return F.transform(arr, lambda x: F.when(~F.array_contains(toks, x), x))
+    return F.transform(arr, lambda x: null_if_token(x, tokens))

@@ -11,7 +11,7 @@ from cartload.plans.jobs import backfill_months
 from cartload.session import save_table, work_path
 from cartload.sinks.tables import Target, load_table, read_table
 from cartload.sources.csv import list_files, literal_path
-from cartload.sources.months import scan_months
+from cartload.sources.months import file_month, scan_months
 
 
 def source_month_stats(spark: SparkSession, month_root: str) -> DataFrame:
@@ -22,21 +22,14 @@ def source_month_stats(spark: SparkSession, month_root: str) -> DataFrame:
     """
     paths = list_files(spark, month_root, name_glob="yellow_tripdata_*.csv.gz")
     raw = spark.read.option("header", "true").csv([literal_path(p) for p in paths])
-    ym = r"(\d{4})-(\d{2})[^/]*$"
-    file = F.col("_metadata.file_path")
-    return (
-        raw.select(
-            F.regexp_extract(file, ym, 1).cast("int").alias("file_year"),
-            F.regexp_extract(file, ym, 2).cast("int").alias("file_month"),
-            F.col("total_amount").cast("double").alias("t"),
-            F.col("VendorID").alias("v"),
-        )
-        .groupBy("file_year", "file_month")
-        .agg(
-            F.count(F.lit(1)).alias("source_rows"),
-            F.sum("t").alias("source_total"),
-            F.count_if(F.col("v").isNull()).alias("source_nulls"),
-        )
+    per_file = raw.groupBy(F.col("_metadata.file_path").alias("_file")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("total_amount").cast("double")).alias("t"),
+        F.count_if(F.col("VendorID").isNull()).alias("v"),
+    )
+    year, month = file_month("_file")
+    return per_file.groupBy(year.alias("file_year"), month.alias("file_month")).agg(
+        F.sum("n").alias("source_rows"), F.sum("t").alias("source_total"), F.sum("v").alias("source_nulls")
     )
 
 

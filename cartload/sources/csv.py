@@ -85,20 +85,20 @@ class CsvLines:
 
 
 def _with_headers(files: DataFrame) -> tuple[DataFrame, int]:
-    """The files with ``_header`` from their header lines (``_head``), and the width of the widest."""
+    """The files with ``_header`` and ``_keys`` from their header lines (``_head``), and the width of the widest."""
     files = files.withColumn("_head", F.ltrim("_head", F.lit("\ufeff")))  # a byte order mark is no part of a name
     width = (files.agg(F.max(count_commas(F.col("_head")))).first()[0] or 0) + 1
-    return files.withColumn("_header", header_fields(F.col("_head"), width)).drop("_head"), width
+    files = files.withColumn("_header", header_fields(F.col("_head"), width)).drop("_head")
+    return files.withColumn("_keys", name_keys(F.col("_header"))), width
 
 
 def _with_fields(rows: DataFrame, width: int, tokens) -> DataFrame:
-    """Split ``_line`` of rows that carry their file's ``_header``."""
+    """Split ``_line`` of rows that carry their file's ``_header`` and ``_keys``."""
     rows = rows.withColumn("_parsed", parse_line(F.col("_line"), width)).withColumn("_raw", F.col("_parsed.fields"))
     return rows.withColumns({
         "_fields": null_tokens_in_array(F.col("_raw"), tokens),
         "_closed": F.col("_parsed.closed"),
         "_further": has_further_text(F.col("_line"), F.col("_raw"), F.col("_header"), width),
-        "_keys": name_keys(F.col("_header")),
     }).drop("_parsed", "_header")
 
 
@@ -199,7 +199,7 @@ def lines_from_tagged(spark: SparkSession, tagged: DataFrame, tokens=NA_TOKENS)
     # Two lookups, each broadcast only if small: one row per split (ids and
     # offsets) and one row per file (header and file offset).
     split_info = sized_broadcast(splits.select("_file", "_block", "_rid0", "_first", "_split_offset"))
-    file_info = sized_broadcast(files.select("_file", "_header", "_file_offset"))
+    file_info = sized_broadcast(files.select("_file", "_header", "_keys", "_file_offset"))
     rows = tagged.join(split_info, ["_file", "_block"]).join(file_info, "_file")
     is_header = F.col("_first") & (F.col("_rid") == F.col("_rid0"))
     file_index = (

@@ -8,8 +8,9 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from cartload.functions.casts import INTEGER_TEXT, TIMESTAMP_TEXT
+from cartload.functions.casts import INTEGER_TEXT, TIMESTAMP_TEXT, convert_or_fail
 from cartload.functions.nulls import NA_TOKENS
 from cartload.plans import audits
 from cartload.schemas import YELLOW_COLUMNS, YELLOW_TYPE_MAP
@@ -136,3 +137,8 @@ def test_load_audit_accounts_for_every_line(spark, scale):
 def test_header_drift_report_matches_sql(spark, scale):
     tables = data_dir(scale)
     assert_same_rows(audits.header_drift_report(spark, tables), tables, audits.HEADER_DRIFT_REPORT_SQL)
+
+
+@pytest.mark.parametrize(("kind", "match"), [("bigint", "regexp_extract"), ("double", "rlike"), ("timestamp_ntz", "rlike")])
+def test_each_text_is_matched_once(spark, kind, match):
+    assert str(convert_or_fail(F.col("text"), kind, "text")).lower().count(match) == 1

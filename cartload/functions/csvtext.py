@@ -83,6 +83,11 @@ def name_keys(header: Column) -> Column:
     return F.transform(header, F.lower)
 
 
+def place_of_name(keys: Column, name: str) -> Column:
+    """The 0-based place of the header name ``name`` in any case, -1 if absent."""
+    return (F.array_position(keys, F.lit(name.lower())) - 1).cast("int")
+
+
 def field_by_name(fields: Column, keys: Column, name: str) -> Column:
     """The field whose header name is ``name`` in any case, NULL if absent or short."""
-    return F.get(fields, (F.array_position(keys, F.lit(name.lower())) - 1).cast("int"))
+    return F.get(fields, place_of_name(keys, name))

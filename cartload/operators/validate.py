@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from cartload.functions.casts import normalize_type, try_convert
 from cartload.functions.csvtext import (
     count_commas,
-    field_by_name,
     has_further_text,
     header_fields,
     name_keys,
     parse_line,
+    place_of_name,
     strip_cr,
 )
 from cartload.functions.nulls import NA_TOKENS, null_tokens_in_array
@@ -77,12 +77,12 @@ def judge_lines(
     """
     width = header_width(lines)
     d = data_lines(lines).withColumn("_parsed", parse_line(F.col("_text"), width))
-    d = d.join(sized_broadcast(headers(lines)), "file_name", "left")
-    d = d.withColumns({
-        "_fields": null_tokens_in_array(F.col("_parsed.fields"), tokens), "_keys": name_keys(F.col("_header"))
-    })
+    # Where a column stands is looked up once per file, not in every line.
+    places = F.array(*[place_of_name(name_keys(F.col("_header")), c) for c in columns])
+    d = d.join(sized_broadcast(headers(lines).withColumn("_places", places)), "file_name", "left")
+    d = d.withColumn("_fields", null_tokens_in_array(F.col("_parsed.fields"), tokens))
     extra = has_further_text(F.col("_text"), F.col("_parsed.fields"), F.col("_header"), width)
-    texts = {c: field_by_name(F.col("_fields"), F.col("_keys"), c) for c in columns}
+    texts = {c: F.get("_fields", F.get("_places", F.lit(i))) for i, c in enumerate(columns)}
     typed = {c: try_convert(texts[c], type_map.get(c, "string")) for c in columns}
     bad = {c: texts[c].isNotNull() & typed[c].isNull() for c in columns}
     reason: Column = F.when(~F.col("_parsed.closed"), F.lit("a quote is never closed"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartload.functions.casts import INTEGER_TEXT, TIMESTAMP_TEXT, convert_or_fail
 from cartload.functions.nulls import NA_TOKENS
+from cartload.operators.validate import judge_lines
 from cartload.plans import audits
 from cartload.schemas import YELLOW_COLUMNS, YELLOW_TYPE_MAP
 from tests.conftest import data_dir
@@ -142,3 +143,14 @@ def test_header_drift_report_matches_sql(spark, scale):
 @pytest.mark.parametrize(("kind", "match"), [("bigint", "regexp_extract"), ("double", "rlike"), ("timestamp_ntz", "rlike")])
 def test_each_text_is_matched_once(spark, kind, match):
     assert str(convert_or_fail(F.col("text"), kind, "text")).lower().count(match) == 1
+
+
+def test_columns_are_looked_up_once_per_file(spark):
+    # Made-up lines of two files that order their columns differently.
+    rows = [("a", 1, "x,y"), ("a", 2, "1,2.5"), ("b", 1, "Y,X"), ("b", 2, "3.5,4"), ("b", 3, "no,5")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    judged = judge_lines(lines, {"x": "bigint", "y": "double"}, ["x", "y"])
+    found = judged.orderBy("file_name", "line_no").select("x", "y", "reason").collect()
+    assert [tuple(r) for r in found] == [(1, 2.5, None), (4, 3.5, None), (None, None, "bad y: no")]
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(", x) - 1)") == 1

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from cartload.functions.casts import INTEGER_TEXT, TIMESTAMP_TEXT, convert_or_fail
+from cartload.functions.casts import INTEGER_TEXT, TIMESTAMP_TEXT, cast_columns, convert_or_fail
 from cartload.functions.nulls import NA_TOKENS
 from cartload.operators.validate import judge_lines
 from cartload.plans import audits
@@ -154,3 +154,12 @@ def test_columns_are_looked_up_once_per_file(spark):
     assert [tuple(r) for r in found] == [(1, 2.5, None), (4, 3.5, None), (None, None, "bad y: no")]
     plan = judged._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(", x) - 1)") == 1
+
+
+def test_code_for_wide_frames_is_short_enough_to_be_compiled(spark, capsys):
+    text = spark.range(1).select(*[F.concat("id", F.lit("")).alias(f"c{i}") for i in range(30)])
+    typed = cast_columns(text, {f"c{i}": "bigint" if i % 2 else "double" for i in range(30)})
+    typed.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM only interprets longer methods
+    assert typed.first()["c1"] == 0

@@ -45,9 +45,10 @@ def parse_line(line: Column, width: int) -> Column:
         last = F.get(found, end - 1)
         before = F.slice(found, F.lit(1), F.greatest(end - 1, F.lit(0)))
         rest = F.array(last.substr(F.lit(1), F.length(last) - 2))  # an unclosed field took the comma and the mark in
+        whole = F.array_position(found, _END).cast("int")  # most records end with a field of its own for the mark
         return (
-            F.when(end == 0, F.struct(found.alias("fields"), F.lit(True).alias("closed")))
-            .when(last == _END, F.struct(before.alias("fields"), F.lit(True).alias("closed")))
+            F.when(whole > 0, F.struct(F.slice(found, F.lit(1), whole - 1).alias("fields"), F.lit(True).alias("closed")))
+            .when(end == 0, F.struct(found.alias("fields"), F.lit(True).alias("closed")))
             .otherwise(F.struct(F.concat(before, rest).alias("fields"), F.lit(False).alias("closed")))
         )
 

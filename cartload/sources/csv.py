@@ -55,6 +55,9 @@ from cartload.session import save_table, sized_broadcast
 # Between the columns of a file read as one column of whole lines; no text has it.
 _NO_SEPARATOR = "\x01\x02\x01\x03"
 
+# A gzip file is read by one task, which writes one file of lines; row groups of this size let all cores convert them.
+LINE_GROUP_BYTES = 8 * 1024 * 1024
+
 
 @dataclass
 class CsvLines:
@@ -94,12 +97,12 @@ def _with_headers(files: DataFrame) -> tuple[DataFrame, int]:
 
 def _with_fields(rows: DataFrame, width: int, tokens) -> DataFrame:
     """Split ``_line`` of rows that carry their file's ``_header`` and ``_keys``."""
-    rows = rows.withColumn("_parsed", parse_line(F.col("_line"), width)).withColumn("_raw", F.col("_parsed.fields"))
+    # As generated columns, a line's fields are computed once, however many filters and columns use them.
+    rows = rows.select("*", F.inline(F.array(parse_line(F.col("_line"), width))).alias("_raw", "_closed"))
     return rows.withColumns({
         "_fields": null_tokens_in_array(F.col("_raw"), tokens),
-        "_closed": F.col("_parsed.closed"),
         "_further": has_further_text(F.col("_line"), F.col("_raw"), F.col("_header"), width),
-    }).drop("_parsed", "_header")
+    }).drop("_header")
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str], name_glob: str | None = None) -> list[str]:
@@ -226,7 +229,7 @@ def read_csv_lines(
     reuse the same ids and a lost executor recomputes nothing from the
     source files.
     """
-    return lines_from_tagged(spark, save_table(tag_lines(spark, paths, name_glob), "csv-lines"), tokens)
+    return lines_from_tagged(spark, save_table(tag_lines(spark, paths, name_glob), "csv-lines", LINE_GROUP_BYTES), tokens)
 
 
 def scan_csv_lines(
@@ -391,4 +394,9 @@ def read_csv_typed(
 def infer_unlisted_columns(typed: DataFrame, type_map: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Type the columns that a type map leaves as text by what all their values are."""
     unlisted = [c for c in typed.columns if c not in type_map and c not in keep]
+    if not unlisted:
+        return typed
+    # Written first, so that lines are split and converted once. Any text can be a header name, so the table has plain ones.
+    names = typed.columns
+    typed = save_table(typed.toDF(*[f"c{i}" for i in range(len(names))]), "typed-rows").toDF(*names)
     return apply_inferred(typed, infer_types(typed, unlisted))

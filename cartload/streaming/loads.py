@@ -15,7 +15,14 @@ from cartload.operators.validate import judge_lines
 from cartload.schemas import YELLOW_COLUMNS, YELLOW_TYPE_MAP
 from cartload.session import read_if_there
 from cartload.sinks.tables import Target, counted, fit_to_table, read_table, text_columns
-from cartload.sources.csv import infer_unlisted_columns, lines_from_tagged, physical_lines, tag_text, type_rows
+from cartload.sources.csv import (
+    LINE_GROUP_BYTES,
+    infer_unlisted_columns,
+    lines_from_tagged,
+    physical_lines,
+    tag_text,
+    type_rows,
+)
 from cartload.sources.files import decode_utf8, folders_below, list_entries, read_contents
 from cartload.streaming.batches import earlier_batches, run_to_end, write_batch
 
@@ -37,7 +44,7 @@ def text_stream(spark: SparkSession, folder: str, name_glob: str, max_files: int
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("parquet.block.size", LINE_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

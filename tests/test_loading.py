@@ -7,6 +7,7 @@ import gzip
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -217,3 +218,26 @@ def test_text_folders_are_taken_in_once(spark, folder):
     got = {tuple(r)[:4] for r in spark.read.parquet(paths[1]).collect()}
     assert got == {("a/hidden", ".keep", "", True), ("a/hidden", "_note", "n", True), ("", "top.txt", "t", True), ("a", "bad.txt", None, False)}
     assert [r["name"] for r in spark.read.parquet(paths[2]).collect()] == ["bad.txt"]
+
+
+def test_columns_of_unknown_type_are_split_once(spark, tmp_path):
+    _write(str(tmp_path / "a.csv"), 'a,"odd name,;",note\n1,2,"x, ""y"""\n3,4.5,\n')
+    df = csvsrc.read_csv_typed(spark, str(tmp_path), {"a": "bigint"})
+    assert sorted(map(tuple, df.collect())) == [(1, 2.0, 'x, "y"'), (3, 4.5, None)]
+    assert df.columns == ["a", "odd name,;", "note"]
+    assert "from_csv" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_checked_lines_are_split_once(spark, tmp_path):
+    _write(str(tmp_path / "a.csv"), 'a,b\n1,"2"\n')
+    df = csvsrc.read_csv_typed(spark, str(tmp_path), {"a": "bigint", "b": "bigint"})
+    assert [tuple(r) for r in df.collect()] == [(1, 2)]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("concat(_line#") == 1
+
+
+def test_many_tasks_can_read_the_lines_of_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csvsrc, "LINE_GROUP_BYTES", 4096)
+    _write(str(tmp_path / "a.csv.gz"), "a\n" + "".join(f"{i * 7919}\n" for i in range(20_000)), compress=True)
+    saved = csvsrc.read_csv_lines(spark, str(tmp_path)).rows.inputFiles()
+    groups = [pq.ParquetFile(path.removeprefix("file://")).num_row_groups for path in saved]
+    assert max(groups) > 1
